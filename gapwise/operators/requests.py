@@ -2,10 +2,14 @@
 ones with a stored model and answer each request with its prices in input order.
 
 A payload is ``{"input": [record, ...]}`` where each record carries 13 fields. Everything
-runs on the JVM: ``try_parse_json`` turns the text into a variant once, and every record of
-the ``input`` array is checked inside a ``transform`` over that array, so request-level
-validity is known before the records are exploded, without any shuffle. Only answering a
-request - putting its predictions back in input order - regroups rows, by request.
+runs on the JVM. ``try_parse_json`` turns the text into a variant once; the ``input`` array
+is exploded with its positions and every field of every record is checked with flat column
+expressions, which whole-stage code generation compiles with common subexpressions shared.
+
+Request-level results (is every record valid, the prices in input order) regroup records by
+a per-row request id. The records of one request are produced by one input row, so they sit
+next to each other in one partition: the map-side partial aggregate already folds them into
+one row per request, and only that row is shuffled.
 
 Field coercion rules:
 
@@ -63,13 +67,8 @@ def _is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
-def _field(rec: Column, name: str) -> Column:
-    return F.variant_get(rec, f"$.{name}", "variant")
-
-
-def _field_check(rec: Column, name: str) -> tuple[Column, Column]:
-    """(coerced value, failure code or null) of one field of one record."""
-    x = _field(rec, name)
+def _field_check(x: Column, name: str) -> tuple[Column, Column]:
+    """(coerced value, failure code or null) of one field, given its variant value ``x``."""
     kind = F.schema_of_variant(x)
     if name in TEXT_FIELDS:
         value = F.when(kind == "STRING", F.try_variant_get(x, "$", "string"))
@@ -94,155 +93,148 @@ def _field_check(rec: Column, name: str) -> tuple[Column, Column]:
     return value, failure
 
 
-def _record_struct(rec: Column, required: Sequence[str]) -> Column:
-    parts, failures = [], []
-    for name in REQUEST_FIELDS:
-        value, failure = _field_check(rec, name)
-        parts.append(value.alias(name))
-        if name in required:
-            failures.append(failure)
-    reasons = F.array_sort(F.array_compact(F.array(*failures)))
-    return F.struct(*parts, reasons.alias("reasons"))
+def with_row_id(requests: DataFrame) -> DataFrame:
+    """Tag every request row so that identical re-deliveries stay separate answers.
 
+    The id is derived from the input split and the row's position in it, which a re-read of
+    the same input reproduces.
+    """
+    return requests.withColumn("_row", F.monotonically_increasing_id())
 
-def request_envelopes(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
-    """Every request row with its records checked.
 
-    Adds ``records`` (array of structs: the 13 coerced fields and ``reasons``), ``n_records``,
-    ``n_invalid_records`` and ``reason`` (null for a scorable request, else the first reason
-    that applies, in order of precedence).
+def request_envelopes(requests: DataFrame) -> DataFrame:
+    """Every request row with its payload checked as a whole.
+
+    Adds ``_records`` (the ``input`` array as variants), ``n_records`` and ``envelope_reason``:
+    null when the payload is an object whose ``input`` is a non-empty array, else the first
+    of null_payload, malformed_json, missing_input, input_not_list, empty_input.
     """
-    required = [f for f in REQUEST_FIELDS if require_model_key or f != "model_key"]
     v = F.try_parse_json(F.col("payload"))
     inp = F.variant_get(v, "$.input", "variant")
     staged = requests.withColumns({"_v": v, "_inp": inp}).withColumn(
-        "_arr", F.try_variant_get(F.col("_inp"), "$", "array<variant>")
-    )
-    checked = staged.withColumn(
-        "records", F.transform(F.col("_arr"), lambda r: _record_struct(r, required))
+        "_records", F.try_variant_get(F.col("_inp"), "$", "array<variant>")
     )
-    n_invalid = F.size(F.filter(F.col("records"), lambda r: F.size(r["reasons"]) > 0))
     reason = (
         F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
         .when(F.col("_v").isNull(), F.lit(MALFORMED_JSON))
         .when(F.col("_inp").isNull(), F.lit(MISSING_INPUT))
-        .when(F.col("_arr").isNull(), F.lit(INPUT_NOT_LIST))
-        .when(F.size(F.col("_arr")) == 0, F.lit(EMPTY_INPUT))
-        .when(F.col("_n_invalid") > 0, F.lit(INVALID_RECORD))
-    )
-    return (
-        checked.withColumn("_n_invalid", F.coalesce(n_invalid, F.lit(0)))
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "n_records": F.coalesce(F.size("_arr"), F.lit(0)).cast("int"),
-                "n_invalid_records": F.when(F.col("reason") == INVALID_RECORD, F.col("_n_invalid"))
-                .otherwise(F.lit(0))
-                .cast("int"),
-            }
-        )
-        .drop("_v", "_inp", "_arr", "_n_invalid")
+        .when(F.col("_records").isNull(), F.lit(INPUT_NOT_LIST))
+        .when(F.size(F.col("_records")) == 0, F.lit(EMPTY_INPUT))
     )
+    return staged.withColumns(
+        {"n_records": F.coalesce(F.size("_records"), F.lit(0)).cast("int"), "envelope_reason": reason}
+    ).drop("_v", "_inp")
 
 
-def _exploded(envelopes: DataFrame) -> DataFrame:
-    """One row per record of every request whose input is a non-empty array."""
-    return envelopes.select(
-        "*", F.posexplode("records").alias("pos", "record")
-    ).withColumn("pos", F.col("pos").cast("int"))
+def record_checks(envelopes: DataFrame, require_model_key: bool = True) -> DataFrame:
+    """One row per record of every request with a non-empty input array: ``pos`` (0-based),
+    the 13 coerced fields (null when invalid), the sorted ``reasons`` and ``record_valid``."""
+    required = [f for f in REQUEST_FIELDS if require_model_key or f != "model_key"]
+    keep = [c for c in envelopes.columns if c not in ("_records", "payload")]
+    rows = envelopes.where(F.col("envelope_reason").isNull()).select(
+        *keep, F.posexplode("_records").alias("pos", "_rec")
+    )
+    raw = rows.select(
+        *keep,
+        F.col("pos").cast("int").alias("pos"),
+        *[F.variant_get(F.col("_rec"), f"$.{name}", "variant").alias(f"_x_{name}") for name in REQUEST_FIELDS],
+    )
+    values, failures = [], []
+    for name in REQUEST_FIELDS:
+        value, failure = _field_check(F.col(f"_x_{name}"), name)
+        values.append(value.alias(name))
+        if name in required:
+            failures.append(failure)
+    reasons = F.array_sort(F.array_compact(F.array(*failures)))
+    checked = raw.select(*keep, "pos", *values, reasons.alias("reasons"))
+    return checked.withColumn("record_valid", F.size("reasons") == 0)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per record, in input order (``pos``), with fields coerced to their types."""
-    rows = _exploded(request_envelopes(requests))
-    return rows.select(
-        "request_id",
-        "received_at",
-        "pos",
-        "n_records",
-        *[F.col("record")[f].alias(f) for f in REQUEST_FIELDS],
+    rows = record_checks(request_envelopes(requests))
+    return rows.select("request_id", "received_at", "pos", "n_records", *REQUEST_FIELDS)
+
+
+def _by_request(records: DataFrame, *aggs: Column) -> DataFrame:
+    """Fold records back into one row per request row (see the module notes on the shuffle)."""
+    return records.groupBy("_row", "request_id", "received_at").agg(
+        F.count_if(~F.col("record_valid")).cast("int").alias("n_invalid_records"), *aggs
     )
 
 
 def validate_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
     """One row per record: valid or not, the sorted failures, and whether its whole request is valid."""
-    rows = _exploded(request_envelopes(requests, require_model_key))
-    return rows.select(
+    records = record_checks(request_envelopes(with_row_id(requests)), require_model_key)
+    grouped = _by_request(records, F.collect_list(F.struct("pos", "record_valid", "reasons")).alias("_recs"))
+    return grouped.select(
         "request_id",
         "received_at",
-        "pos",
-        (F.size(F.col("record")["reasons"]) == 0).alias("record_valid"),
-        F.col("record")["reasons"].alias("reasons"),
-        F.col("reason").isNull().alias("request_valid"),
-    )
+        (F.col("n_invalid_records") == 0).alias("request_valid"),
+        F.inline("_recs"),
+    ).select("request_id", "received_at", "pos", "record_valid", "reasons", "request_valid")
 
 
-def rejected_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
-    """Quarantine table: one row per rejected request row with its reason."""
-    env = request_envelopes(requests, require_model_key)
-    return env.where(F.col("reason").isNotNull()).select(
-        "request_id", "received_at", "reason", "n_invalid_records"
+def _envelope_rejects(envelopes: DataFrame) -> DataFrame:
+    return envelopes.where(F.col("envelope_reason").isNotNull()).select(
+        "request_id", "received_at", F.col("envelope_reason").alias("reason"), F.lit(0).alias("n_invalid_records")
     )
 
 
-def scorable_records(envelopes: DataFrame) -> DataFrame:
-    """Records of valid requests, with the columns a price model reads."""
-    rows = _exploded(envelopes.where(F.col("reason").isNull()))
-    return rows.select(
-        "request_id", "received_at", "_row", "pos", *[F.col("record")[f].alias(f) for f in REQUEST_FIELDS]
+def rejected_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
+    """Quarantine table: one row per rejected request row with its reason."""
+    env = request_envelopes(with_row_id(requests))
+    invalid = (
+        _by_request(record_checks(env, require_model_key))
+        .where(F.col("n_invalid_records") > 0)
+        .select("request_id", "received_at", F.lit(INVALID_RECORD).alias("reason"), "n_invalid_records")
     )
+    return _envelope_rejects(env).unionByName(invalid)
 
 
-def predict_records(envelopes: DataFrame, model: PipelineModel) -> DataFrame:
-    """(request_id, received_at, _row, pos, prediction) for every record of every valid request."""
-    scored = model.transform(scorable_records(envelopes))
-    return scored.select("request_id", "received_at", "_row", "pos", "prediction")
-
-
-def with_row_id(requests: DataFrame) -> DataFrame:
-    """Tag every request row so that identical re-deliveries stay separate answers.
+def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key: bool = True) -> DataFrame:
+    """One answer per request row: status, prices in input order or the rejection reason, and
+    the JSON response.
 
-    The id is derived from the file split and the row's position in it, which a re-read of the
-    same input reproduces.
+    Every record goes through the model - it fills missing values itself - and the request
+    keeps its prices only when all of its records are valid, so validity and prices are
+    gathered in the same single regrouping.
     """
-    return requests.withColumn("_row", F.monotonically_increasing_id())
-
-
-def predict_prices(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    """One daily price per record of every valid request."""
     env = request_envelopes(with_row_id(requests))
-    return predict_records(env, model).drop("_row")
-
-
-def answer_requests(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    """One answer per request row: status, prices in input order or the rejection reason, and
-    the JSON response."""
-    env = request_envelopes(with_row_id(requests)).persist()
-    preds = predict_records(env, model)
-    answered = preds.groupBy("_row", "request_id", "received_at").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "prediction"))).alias("_scored")
+    scored = model.transform(record_checks(env, require_model_key))
+    grouped = _by_request(
+        scored, F.sort_array(F.collect_list(F.struct("pos", "prediction"))).alias("_scored")
     )
-    ok = answered.select(
+    ok = F.col("n_invalid_records") == 0
+    from_records = grouped.select(
         "request_id",
         "received_at",
-        F.lit("ok").alias("status"),
-        F.transform("_scored", lambda s: s["prediction"]).alias("prediction"),
-        F.lit(None).cast("string").alias("reason"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(ok, F.transform("_scored", lambda s: s["prediction"])).alias("prediction"),
+        F.when(~ok, F.lit(INVALID_RECORD)).alias("reason"),
     )
-    rejected = env.where(F.col("reason").isNotNull()).select(
+    from_envelopes = _envelope_rejects(env).select(
         "request_id",
         "received_at",
         F.lit("rejected").alias("status"),
         F.lit(None).cast("array<double>").alias("prediction"),
         "reason",
     )
-    out = ok.unionByName(rejected)
+    out = from_records.unionByName(from_envelopes)
     return out.withColumn(
         "response",
         F.when(F.col("status") == "ok", F.to_json(F.struct(F.col("prediction").alias("prediction")))),
     )
 
 
+def predict_prices(requests: DataFrame, model: PipelineModel) -> DataFrame:
+    """One daily price per record of every valid request."""
+    answers = answer_requests(requests, model).where(F.col("status") == "ok")
+    return answers.select(
+        "request_id", "received_at", F.posexplode("prediction").alias("pos", "prediction")
+    ).withColumn("pos", F.col("pos").cast("int"))
+
+
 def build_requests(cars: DataFrame, key: str = "car_id") -> DataFrame:
     """A one-record payload per distinct listing: numbers as floats, flags as 0/1, nulls as null."""
     record = F.struct(
@@ -302,18 +294,12 @@ def score_listings(cars: DataFrame, model: PipelineModel, key: str = "car_id") -
     payloads = build_requests(cars, key).select(
         F.col(key).alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"), "payload"
     )
-    rows = _exploded(request_envelopes(payloads)).select(
-        "request_id",
-        (F.size(F.col("record")["reasons"]) == 0).alias("valid"),
-        F.col("record")["reasons"].alias("reasons"),
-        *[F.col("record")[f].alias(f) for f in REQUEST_FIELDS],
-    )
-    # The model fills missing values itself, so every row can pass through it; only valid
-    # listings keep their price. No join is needed.
-    scored = model.transform(rows)
+    # One record per payload, so record and request validity coincide and nothing regroups.
+    # The model fills missing values itself; only valid listings keep their price.
+    scored = model.transform(record_checks(request_envelopes(payloads)))
     return scored.select(
         F.col("request_id").alias(key),
-        "valid",
+        F.col("record_valid").alias("valid"),
         "reasons",
-        F.when(F.col("valid"), F.col("prediction")).alias("prediction"),
+        F.when(F.col("record_valid"), F.col("prediction")).alias("prediction"),
     )
