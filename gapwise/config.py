@@ -75,3 +75,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df, *keys: str):
+    """Give per-row work at least one partition per core.
+
+    An input read as fewer partitions than the session has cores (a small file, one row group)
+    is repartitioned - by ``keys`` when given, else round-robin. Larger inputs keep the
+    partitioning of their scan, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.config import path_exists
+from gapwise.config import path_exists, spread
 from gapwise.operators.features import (
     FEATURES,
     KEY,
@@ -102,10 +102,7 @@ class FittedModel:
 
 def spread_for_training(df: DataFrame) -> DataFrame:
     """Give iterative learners at least one partition per core; larger inputs are left as read."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spread(df)
 
 
 def fit_price_model(train: DataFrame, roles: FeatureRoles, estimator: Estimator, name: str) -> FittedModel:

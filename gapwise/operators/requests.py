@@ -29,6 +29,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.config import spread
+
 TEXT_FIELDS = ("model_key", "fuel", "paint_color", "car_type")
 NUMBER_FIELDS = ("mileage", "engine_power")
 FLAG_FIELDS = (
@@ -111,7 +113,7 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("payload"))
     inp = F.variant_get(v, "$.input", "variant")
-    staged = requests.withColumns({"_v": v, "_inp": inp}).withColumn(
+    staged = spread(requests).withColumns({"_v": v, "_inp": inp}).withColumn(
         "_records", F.try_variant_get(F.col("_inp"), "$", "array<variant>")
     )
     reason = (
@@ -126,14 +128,21 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     ).drop("_v", "_inp")
 
 
-def record_checks(envelopes: DataFrame, require_model_key: bool = True) -> DataFrame:
+def record_checks(envelopes: DataFrame, require_model_key: bool = True, keep_rejected: bool = False) -> DataFrame:
     """One row per record of every request with a non-empty input array: ``pos`` (0-based),
-    the 13 coerced fields (null when invalid), the sorted ``reasons`` and ``record_valid``."""
+    the 13 coerced fields (null when invalid), the sorted ``reasons`` and ``record_valid``.
+
+    With ``keep_rejected``, a request rejected as a whole keeps one row with a null ``pos``,
+    so that one aggregate over the result sees every request.
+    """
     required = [f for f in REQUEST_FIELDS if require_model_key or f != "model_key"]
     keep = [c for c in envelopes.columns if c not in ("_records", "payload")]
-    rows = envelopes.where(F.col("envelope_reason").isNull()).select(
-        *keep, F.posexplode("_records").alias("pos", "_rec")
-    )
+    if keep_rejected:
+        rows = envelopes.select(*keep, F.posexplode_outer("_records").alias("pos", "_rec"))
+    else:
+        rows = envelopes.where(F.col("envelope_reason").isNull()).select(
+            *keep, F.posexplode("_records").alias("pos", "_rec")
+        )
     raw = rows.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
@@ -147,7 +156,7 @@ def record_checks(envelopes: DataFrame, require_model_key: bool = True) -> DataF
             failures.append(failure)
     reasons = F.array_sort(F.array_compact(F.array(*failures)))
     checked = raw.select(*keep, "pos", *values, reasons.alias("reasons"))
-    return checked.withColumn("record_valid", F.size("reasons") == 0)
+    return checked.withColumn("record_valid", F.col("pos").isNotNull() & (F.size("reasons") == 0))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -157,10 +166,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def _by_request(records: DataFrame, *aggs: Column) -> DataFrame:
-    """Fold records back into one row per request row (see the module notes on the shuffle)."""
-    return records.groupBy("_row", "request_id", "received_at").agg(
-        F.count_if(~F.col("record_valid")).cast("int").alias("n_invalid_records"), *aggs
+    """Fold records back into one row per request row (see the module notes on the shuffle).
+
+    Adds ``reason``: the payload-level reason, else 'invalid_record' when any record fails,
+    else null; and ``n_invalid_records`` (0 for payload-level rejections).
+    """
+    grouped = records.groupBy("_row", "request_id", "received_at").agg(
+        F.max("envelope_reason").alias("_envelope"),
+        F.count_if(F.col("pos").isNotNull() & ~F.col("record_valid")).cast("int").alias("_n_invalid"),
+        *aggs,
     )
+    return grouped.withColumns(
+        {
+            "reason": F.coalesce(
+                F.col("_envelope"), F.when(F.col("_n_invalid") > 0, F.lit(INVALID_RECORD))
+            ),
+            "n_invalid_records": F.when(F.col("_envelope").isNull(), F.col("_n_invalid")).otherwise(F.lit(0)),
+        }
+    ).drop("_envelope", "_n_invalid")
 
 
 def validate_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
@@ -170,57 +193,38 @@ def validate_requests(requests: DataFrame, require_model_key: bool = True) -> Da
     return grouped.select(
         "request_id",
         "received_at",
-        (F.col("n_invalid_records") == 0).alias("request_valid"),
+        F.col("reason").isNull().alias("request_valid"),
         F.inline("_recs"),
     ).select("request_id", "received_at", "pos", "record_valid", "reasons", "request_valid")
 
 
-def _envelope_rejects(envelopes: DataFrame) -> DataFrame:
-    return envelopes.where(F.col("envelope_reason").isNotNull()).select(
-        "request_id", "received_at", F.col("envelope_reason").alias("reason"), F.lit(0).alias("n_invalid_records")
-    )
-
-
 def rejected_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
     """Quarantine table: one row per rejected request row with its reason."""
     env = request_envelopes(with_row_id(requests))
-    invalid = (
-        _by_request(record_checks(env, require_model_key))
-        .where(F.col("n_invalid_records") > 0)
-        .select("request_id", "received_at", F.lit(INVALID_RECORD).alias("reason"), "n_invalid_records")
-    )
-    return _envelope_rejects(env).unionByName(invalid)
+    judged = _by_request(record_checks(env, require_model_key, keep_rejected=True))
+    return judged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "n_invalid_records")
 
 
 def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key: bool = True) -> DataFrame:
     """One answer per request row: status, prices in input order or the rejection reason, and
     the JSON response.
 
-    Every record goes through the model - it fills missing values itself - and the request
-    keeps its prices only when all of its records are valid, so validity and prices are
-    gathered in the same single regrouping.
+    Every record goes through the model - it fills missing values itself - and a request keeps
+    its prices only when it is valid, so validity and prices come from one pass over the
+    payloads and a single regrouping.
     """
     env = request_envelopes(with_row_id(requests))
-    scored = model.transform(record_checks(env, require_model_key))
-    grouped = _by_request(
-        scored, F.sort_array(F.collect_list(F.struct("pos", "prediction"))).alias("_scored")
-    )
-    ok = F.col("n_invalid_records") == 0
-    from_records = grouped.select(
+    scored = model.transform(record_checks(env, require_model_key, keep_rejected=True))
+    priced = F.when(F.col("pos").isNotNull(), F.struct("pos", "prediction"))
+    grouped = _by_request(scored, F.sort_array(F.collect_list(priced)).alias("_scored"))
+    ok = F.col("reason").isNull()
+    out = grouped.select(
         "request_id",
         "received_at",
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(ok, F.transform("_scored", lambda s: s["prediction"])).alias("prediction"),
-        F.when(~ok, F.lit(INVALID_RECORD)).alias("reason"),
-    )
-    from_envelopes = _envelope_rejects(env).select(
-        "request_id",
-        "received_at",
-        F.lit("rejected").alias("status"),
-        F.lit(None).cast("array<double>").alias("prediction"),
         "reason",
     )
-    out = from_records.unionByName(from_envelopes)
     return out.withColumn(
         "response",
         F.when(F.col("status") == "ok", F.to_json(F.struct(F.col("prediction").alias("prediction")))),

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwise.config import spread
+
 # Target columns of a car export after the leading row-number column, matched by header name.
 CAR_EXPORT_COLUMNS = (
     ("model_key", "string"),
@@ -65,7 +67,7 @@ def _typed(raw: Column, kind: str) -> Column:
 
 def parse_car_exports(landing: DataFrame) -> DataFrame:
     """One row per non-empty data line of every '.csv' file of a landing table."""
-    files = landing.where(F.col("path").endswith(".csv")).select("path", "content")
+    files = spread(landing.where(F.col("path").endswith(".csv")).select("path", "content"), "path")
     # Bytes to text without failing: invalid UTF-8 sequences become U+FFFD.
     decoded = F.when(F.col("path").endswith(".csv"), F.expr("make_valid_utf8(CAST(content AS STRING))"))
     text = F.regexp_replace(decoded, "^\ufeff", "")

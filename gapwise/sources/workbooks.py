@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwise.config import spread
+
 # Columns of a delay workbook, in their usual order; cells are matched by header name.
 SHEET_COLUMNS = (
     ("rental_id", "bigint"),
@@ -181,14 +183,13 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _arrow_batch(pending, schema)
 
 
-def decode_workbooks(landing: DataFrame, spread: bool = True) -> DataFrame:
+def decode_workbooks(landing: DataFrame, parallel: bool = True) -> DataFrame:
     """Rows of every '.xlsx' file of a landing table (path, modification_time, length, content).
 
-    With ``spread``, files are hash-partitioned by path first so that workbooks decode in
-    parallel, one file per task at most, at most two tasks per core.
+    With ``parallel``, a landing table read as fewer partitions than there are cores is
+    hash-partitioned by path first, so that workbooks decode side by side.
     """
     files = landing.where(F.col("path").endswith(".xlsx")).select("path", "content")
-    if spread:
-        cores = landing.sparkSession.sparkContext.defaultParallelism
-        files = files.repartition(cores * 2, "path")
+    if parallel:
+        files = spread(files, "path")
     return files.mapInArrow(_decode_partition, RAW_RENTAL_SCHEMA)
