@@ -59,6 +59,8 @@ MISSING_INPUT = "missing_input"
 INPUT_NOT_LIST = "input_not_list"
 EMPTY_INPUT = "empty_input"
 INVALID_RECORD = "invalid_record"
+# Payload-level reasons by precedence; their 1-based position is the reason code.
+ENVELOPE_REASONS = (NULL_PAYLOAD, MALFORMED_JSON, MISSING_INPUT, INPUT_NOT_LIST, EMPTY_INPUT)
 
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -123,8 +125,13 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
         .when(F.col("_records").isNull(), F.lit(INPUT_NOT_LIST))
         .when(F.size(F.col("_records")) == 0, F.lit(EMPTY_INPUT))
     )
+    code = F.array_position(F.array(*[F.lit(r) for r in ENVELOPE_REASONS]), reason).cast("int")
     return staged.withColumns(
-        {"n_records": F.coalesce(F.size("_records"), F.lit(0)).cast("int"), "envelope_reason": reason}
+        {
+            "n_records": F.coalesce(F.size("_records"), F.lit(0)).cast("int"),
+            "envelope_reason": reason,
+            "_envelope_code": code,
+        }
     ).drop("_v", "_inp")
 
 
@@ -171,19 +178,19 @@ def _by_request(records: DataFrame, *aggs: Column) -> DataFrame:
     Adds ``reason``: the payload-level reason, else 'invalid_record' when any record fails,
     else null; and ``n_invalid_records`` (0 for payload-level rejections).
     """
+    # An integer reason code keeps the aggregate buffer fixed-width (hash aggregation).
     grouped = records.groupBy("_row", "request_id", "received_at").agg(
-        F.max("envelope_reason").alias("_envelope"),
+        F.max("_envelope_code").alias("_code"),
         F.count_if(F.col("pos").isNotNull() & ~F.col("record_valid")).cast("int").alias("_n_invalid"),
         *aggs,
     )
+    envelope = F.when(F.col("_code") > 0, F.element_at(F.array(*[F.lit(r) for r in ENVELOPE_REASONS]), F.col("_code")))
     return grouped.withColumns(
         {
-            "reason": F.coalesce(
-                F.col("_envelope"), F.when(F.col("_n_invalid") > 0, F.lit(INVALID_RECORD))
-            ),
-            "n_invalid_records": F.when(F.col("_envelope").isNull(), F.col("_n_invalid")).otherwise(F.lit(0)),
+            "reason": F.coalesce(envelope, F.when(F.col("_n_invalid") > 0, F.lit(INVALID_RECORD))),
+            "n_invalid_records": F.when(F.col("_code").isNull(), F.col("_n_invalid")).otherwise(F.lit(0)),
         }
-    ).drop("_envelope", "_n_invalid")
+    ).drop("_code", "_n_invalid")
 
 
 def validate_requests(requests: DataFrame, require_model_key: bool = True) -> DataFrame:
