@@ -186,3 +186,19 @@ def test_repeated_delivery_keeps_both_copies(spark, small_dir):
         original = p.replace("_resend", "").split("/")[-1]
         twin = [q for q in per_path if q.endswith(original)]
         assert twin and per_path[twin[0]] == per_path[p]
+
+
+def test_csv_folder_reader_matches_landing(spark, small_dir, scratch_dir):
+    from gapwise.sources.csv_exports import read_car_exports
+
+    con = duckdb.connect()
+    raw = con.execute(f"SELECT path, content FROM '{small_dir}/landing_files.parquet' WHERE path LIKE '%.csv'").fetchall()
+    for i, (_, content) in enumerate(raw):
+        with open(os.path.join(scratch_dir, f"export_{i}.csv"), "wb") as fh:
+            fh.write(content)
+    from_folder = read_car_exports(spark, scratch_dir)
+    files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    cols = ["model_key", "mileage", "engine_power", "paint_color", "has_gps", "rental_price_per_day"]
+    got = sorted(tuple(r[c] for c in ["row_index"] + cols) for r in from_folder.collect())
+    want = sorted(tuple(r[c] for c in ["row_index"] + cols) for r in parse_car_exports(files).collect())
+    assert got == want
