@@ -16,7 +16,10 @@ def build_session(app_name: str = "gapwise", master: str | None = None, **conf:
     """Create or reuse a session with settings suited to these jobs.
 
     Adaptive execution is on so that shuffle partitions coalesce at run time and skewed join
-    partitions are split; the session time zone is UTC because request times are UTC.
+    partitions are split; the session time zone is UTC because request times are UTC. Stages
+    whose generated code exceeds what HotSpot compiles (8000 bytecodes per method) run
+    without whole-stage code generation instead of interpreted, as Spark's documentation
+    recommends; the request checks are such a stage.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,7 @@ def build_session(app_name: str = "gapwise", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

@@ -72,26 +72,29 @@ def _is_number_kind(kind: Column) -> Column:
 
 
 def _field_check(x: Column, name: str) -> tuple[Column, Column]:
-    """(coerced value, failure code or null) of one field, given its variant value ``x``."""
+    """(coerced value, failure code or null) of one field, given its variant value ``x``.
+
+    Each field reads the variant twice - its kind and its text - and every coercion derives
+    from those two values.
+    """
     kind = F.schema_of_variant(x)
+    text = F.try_variant_get(x, "$", "string")
+    number_kind = _is_number_kind(kind)
     if name in TEXT_FIELDS:
-        value = F.when(kind == "STRING", F.try_variant_get(x, "$", "string"))
+        value = F.when(kind == "STRING", text)
     elif name in NUMBER_FIELDS:
-        text = F.try_variant_get(x, "$", "string")
-        value = (
-            F.when(_is_number_kind(kind), F.try_variant_get(x, "$", "double"))
-            .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
-        )
+        accepted = number_kind | ((kind == "STRING") & text.rlike(_DECIMAL_TEXT))
+        value = F.when(accepted, F.trim(text).try_cast("double"))
     else:
-        number = F.try_variant_get(x, "$", "double")
+        number = text.try_cast("double")
         value = (
-            F.when(kind == "BOOLEAN", F.try_variant_get(x, "$", "boolean").cast("int"))
-            .when(kind.isin(*_INTEGRAL_KINDS), F.try_variant_get(x, "$", "int"))
-            .when(_is_number_kind(kind) & (number == F.floor(number)), number.try_cast("int"))
+            F.when(kind == "BOOLEAN", (text == "true").cast("int"))
+            .when(kind.isin(*_INTEGRAL_KINDS), text.try_cast("int"))
+            .when(number_kind & (number == F.floor(number)), number.try_cast("int"))
         )
     failure = (
         F.when(x.isNull(), F.lit(f"{name}:missing"))
-        .when(F.is_variant_null(x), F.lit(f"{name}:null"))
+        .when(kind == "VOID", F.lit(f"{name}:null"))
         .when(value.isNull(), F.lit(f"{name}:type"))
     )
     return value, failure
@@ -113,10 +116,12 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     null when the payload is an object whose ``input`` is a non-empty array, else the first
     of null_payload, malformed_json, missing_input, input_not_list, empty_input.
     """
-    v = F.try_parse_json(F.col("payload"))
-    inp = F.variant_get(v, "$.input", "variant")
-    staged = spread(requests).withColumns({"_v": v, "_inp": inp}).withColumn(
-        "_records", F.try_variant_get(F.col("_inp"), "$", "array<variant>")
+    # Each step reads the column made by the one before, so every payload is parsed once.
+    staged = (
+        spread(requests)
+        .withColumn("_v", F.try_parse_json(F.col("payload")))
+        .withColumn("_inp", F.variant_get(F.col("_v"), "$.input", "variant"))
+        .withColumn("_records", F.try_variant_get(F.col("_inp"), "$", "array<variant>"))
     )
     reason = (
         F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
@@ -144,12 +149,13 @@ def record_checks(envelopes: DataFrame, require_model_key: bool = True, keep_rej
     """
     required = [f for f in REQUEST_FIELDS if require_model_key or f != "model_key"]
     keep = [c for c in envelopes.columns if c not in ("_records", "payload")]
-    if keep_rejected:
-        rows = envelopes.select(*keep, F.posexplode_outer("_records").alias("pos", "_rec"))
-    else:
-        rows = envelopes.where(F.col("envelope_reason").isNull()).select(
-            *keep, F.posexplode("_records").alias("pos", "_rec")
-        )
+    # The outer explode keeps requests rejected as a whole (a null, non-array or empty input)
+    # as one row with a null position. Dropping them by that position keeps the filter above
+    # the explode; an inner explode would make the optimizer infer a filter on the parsed
+    # input and push it down to the scan, parsing every payload there again.
+    rows = envelopes.select(*keep, F.posexplode_outer("_records").alias("pos", "_rec"))
+    if not keep_rejected:
+        rows = rows.where(F.col("pos").isNotNull())
     raw = rows.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
