@@ -24,3 +24,8 @@ def percent_label(pct: Column, digits: int = 1) -> Column:
 def thousands(n: Column) -> Column:
     """A whole number with thousands separated by a space, such as '12 345'."""
     return F.translate(F.format_number(n, 0), ",", " ")
+
+
+def price_label(price: Column) -> Column:
+    """A daily price in whole euros, such as '87 €' (half to even, as the percentages)."""
+    return F.concat(F.format_number(price, 0), F.lit(" €"))

@@ -20,7 +20,6 @@ from gapwise.operators.features import (
     FEATURES,
     KEY,
     LABEL,
-    TARGET,
     FeatureRoles,
     FillValues,
     learn_fill_values,
@@ -207,7 +206,6 @@ def manifest_json(manifest: dict) -> str:
 __all__ = [
     "FOREST",
     "LINEAR",
-    "TARGET",
     "FittedModel",
     "choose_best",
     "evaluate",

@@ -31,7 +31,6 @@ from gapwise.functions.rental_exprs import (
     RAW_DELAY,
     RAW_GAP,
     SCOPE_ALL,
-    SCOPE_CONNECT,
     SCOPES,
     is_conflict,
     is_connect,
@@ -127,7 +126,7 @@ def scenario_counts(
     btype = _buffer_type(ordered)
     grid_rows = [
         (j, (int(b) if isinstance(btype, T.LongType) else float(b)), s)
-        for s in [x for x in scopes]
+        for s in scopes
         for j, b in enumerate(ordered)
     ]
     grid_schema = T.StructType(
@@ -264,7 +263,6 @@ def scenarios_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 __all__ = [
     "QUARTER_HOUR_BUFFERS",
     "SCENARIO_COLUMNS",
-    "SCOPE_CONNECT",
     "blocked_ratio",
     "buffer_scenarios",
     "conflict_ratio",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapwise.config import dataset_folder
 from gapwise.functions.rental_exprs import RAW_DELAY, SCOPE_CONNECT, nan_to_null

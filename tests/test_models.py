@@ -172,3 +172,28 @@ def test_answers_keep_input_order(spark):
     by_id = {r["request_id"]: r["prediction"][0] for r in singles}
     assert answers[0]["prediction"] == pytest.approx([by_id[i] for i in range(5)])
     assert json.loads(answers[0]["response"])["prediction"] == pytest.approx(answers[0]["prediction"])
+
+
+def test_fill_values_come_from_training_rows_only(spark):
+    cars = _cars(spark, 200)
+    # Give every test row an extreme mileage and a new fuel: neither may reach the fill values.
+    side = fe.is_test_expr()
+    skewed = cars.withColumn("mileage", F.when(side, F.lit(10**9)).otherwise(F.col("mileage"))).withColumn(
+        "fuel", F.when(side, F.lit("zz")).otherwise(F.lit(None))
+    )
+    train, _ = fe.split_rows(fe.labelled_rows(skewed))
+    fills = fe.learn_fill_values(train, fe.feature_roles(skewed))
+    assert fills.numeric["mileage"] < 10**6
+    assert "fuel" not in fills.categorical
+
+
+def test_only_the_workbook_decoder_runs_python(spark, small_dir):
+    from gapwise.sources.workbooks import decode_workbooks
+
+    cars = spark.read.parquet(f"{small_dir}/car_prices.parquet")
+    model = mo.fit_price_model(fe.labelled_rows(cars), fe.feature_roles(cars), mo.linear_estimator(), mo.LINEAR).model
+    requests = spark.read.parquet(f"{small_dir}/price_requests.parquet")
+    scoring_plan = rq.answer_requests(requests, model)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in scoring_plan and "ArrowEval" not in scoring_plan
+    landing = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    assert "MapInArrow" in decode_workbooks(landing)._jdf.queryExecution().executedPlan().toString()

@@ -194,3 +194,12 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     assert [x[:3] for x in a] == [x[:3] for x in b]
     for x, y in zip(a, b):
         assert x[3:] == pytest.approx(y[3:])
+
+
+def test_display_labels(spark):
+    from gapwise.functions.display import percent_label, price_label, thousands
+
+    row = spark.createDataFrame([(2.55, 87.5, 12345.0)], "p double, e double, n double").select(
+        percent_label(F.col("p"), 1).alias("p"), price_label(F.col("e")).alias("e"), thousands(F.col("n")).alias("n")
+    ).first()
+    assert (row["p"], row["e"], row["n"]) == ("2.5%", "88 €", "12 345")
