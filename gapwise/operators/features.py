@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwise.operators.quantiles import exact_quantiles
+
 TARGET = "rental_price_per_day"
 KEY = "car_id"
 # Columns that identify a listing rather than describe it; never features.
@@ -118,16 +120,13 @@ def split_rows(df: DataFrame, key: str = KEY, seed: int = SPLIT_SEED) -> tuple[D
 def impute_median(train: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Median of each numeric feature over the training rows (mean of the two middle values for
     an even count); features with no value are left out."""
+    schema = "column_name string, fill_value double"
     if not numeric:
-        return train.sparkSession.createDataFrame([], "column_name string, fill_value double")
-    wide = train.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(numeric)])
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("fill_value"))
-            for i, c in enumerate(numeric)
-        ]
-    )
-    return wide.select(F.inline(rows)).where(F.col("fill_value").isNotNull())
+        return train.sparkSession.createDataFrame([], schema)
+    # Exact medians by distributed selection, so no task holds a whole column.
+    medians = exact_quantiles(train, list(numeric), [0.5])
+    rows = [(c, medians[c][0]) for c in numeric if medians[c][0] is not None]
+    return train.sparkSession.createDataFrame(rows, schema)
 
 
 def impute_mode(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
