@@ -4,7 +4,8 @@ Spark's exact ``percentile`` merges every distinct value of a column into one bu
 task, which does not survive a high-cardinality column at scale. Here each quantile is found
 by exact selection of the values at its two neighbouring ranks:
 
-1. Count the present values of every column (one aggregate pass).
+1. Count the present values of every column (one aggregate pass). A column of at most
+   ``direct_limit`` values is bounded already and takes Spark's exact ``percentile``.
 2. While a target rank lies in a window of more than ``direct_limit`` values, narrow the
    window: a bounded ``percentile_approx`` sketch of the window gives values just below and
    above the target, and exact conditional counts confirm that the target lies between them.
@@ -113,11 +114,23 @@ def exact_quantiles(
     values = _values(df, columns)
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
     n_of = {r["column_name"]: int(r["n"]) for r in counts}
+    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
+    # A column of at most ``direct_limit`` values is bounded anyway: Spark's exact percentile,
+    # one group per column, holds no more than that in one task.
+    small = [c for c in columns if 0 < n_of.get(c, 0) <= direct_limit]
+    if small:
+        exact = (
+            values.where(F.col("column_name").isin(*small))
+            .groupBy("column_name")
+            .agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
+            .collect()
+        )
+        out.update({r["column_name"]: [float(x) for x in r["q"]] for r in exact})
     targets: dict[tuple[str, int], _Target] = {}
     plan: dict[str, list[tuple[int, int, float]]] = {}
     for c in columns:
         n = n_of.get(c, 0)
-        if n == 0:
+        if n <= direct_limit:
             continue
         plan[c] = []
         for p in probs:
@@ -127,6 +140,7 @@ def exact_quantiles(
             plan[c].append((lo, hi, h - lo))
             for r in (lo, hi):
                 targets.setdefault((c, r), _Target(c, r, size=n))
+
     def still_open():
         return [t for t in targets.values() if t.value is None and t.size > direct_limit]
 
@@ -138,11 +152,7 @@ def exact_quantiles(
         _narrow(values, still_open(), accuracy)
     picked = {(t.column, t.rank): t.value for t in targets.values() if t.value is not None}
     picked.update(_pick(values, [t for t in targets.values() if t.value is None]))
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        if c not in plan:
-            out[c] = [None] * len(probs)
-            continue
+    for c in plan:
         out[c] = [
             picked[(c, lo)] + frac * (picked[(c, hi)] - picked[(c, lo)]) for lo, hi, frac in plan[c]
         ]
