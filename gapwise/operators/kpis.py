@@ -96,3 +96,22 @@ def delay_kpis_by_scope(rentals: DataFrame) -> DataFrame:
         )
 
     return wide.select(F.inline(F.array(scope_row(SCOPE_ALL, "all"), scope_row(SCOPE_CONNECT, "conn"))))
+
+
+def late_returns_by_car(rentals: DataFrame) -> DataFrame:
+    """Per car: rentals, late share, conflict share and mean recorded delay.
+
+    Grouping by car meets a hot key (one car can hold a large share of all rentals); the
+    partial aggregate on each partition folds every car to one row before the shuffle, so the
+    hot car costs one row per partition, not its rentals.
+    """
+    require_columns(rentals, ["car_id", RAW_DELAY, RAW_GAP], "rentals")
+    delay = nan_to_null(RAW_DELAY)
+    n = F.count(F.lit(1))
+    return rentals.groupBy("car_id").agg(
+        n.alias("n_rentals"),
+        F.count_if(is_late(RAW_DELAY)).alias("n_late"),
+        _share(F.count_if(is_late(RAW_DELAY)), n).alias("late_rate"),
+        _share(F.count_if(is_conflict(RAW_DELAY, RAW_GAP)), n).alias("conflict_rate"),
+        F.avg(delay).alias("mean_delay_min"),
+    )

@@ -151,3 +151,8 @@ def tradeoff_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scenario_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decision.scenario_lookup(_scenarios(spark, tables_dir).persist())
+
+
+def late_returns_by_car(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per car, how often its rentals come back late or collide with the next one."""
+    return kpis.late_returns_by_car(_rentals(spark, tables_dir))

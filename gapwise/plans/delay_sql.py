@@ -272,3 +272,17 @@ FROM scenarios WHERE scope = 'all' ORDER BY buffer_hours"""
 )
 
 SCENARIO_AT_2H_ALL_SQL = SCENARIOS_CTE + "\nSELECT * FROM scenarios WHERE buffer_hours = 2 AND scope = 'all'"
+
+LATE_RETURNS_BY_CAR_SQL = (
+    """WITH clean AS (
+  SELECT car_id,
+    CASE WHEN isnan(delay_at_checkout_in_minutes) THEN NULL ELSE delay_at_checkout_in_minutes END AS d,
+    CASE WHEN isnan(time_delta_with_previous_rental_in_minutes) THEN NULL
+         ELSE time_delta_with_previous_rental_in_minutes END AS g
+  FROM rental_delays)
+SELECT car_id, count(*) AS n_rentals, count(*) FILTER (WHERE d > 0) AS n_late,
+       count(*) FILTER (WHERE d > 0) / count(*) AS late_rate,
+       count(*) FILTER (WHERE coalesce(d, 0) > g) / count(*) AS conflict_rate,
+       avg(d) AS mean_delay_min
+FROM clean GROUP BY car_id"""
+)
