@@ -111,7 +111,28 @@ def exact_quantiles(
 
     Returns {column: [value per prob]}; a column with no present value gives None.
     """
-    values = _values(df, columns)
+    return _quantiles_of(_values(df, columns), list(columns), probs, direct_limit, accuracy)
+
+
+def exact_group_quantiles(
+    df: DataFrame,
+    group: str,
+    value: str,
+    probs: Sequence[float],
+    direct_limit: int = 100_000,
+    accuracy: int = 10_000,
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of ``value`` within each group of ``group`` (a column of few groups)."""
+    values = df.select(F.col(group).cast("string").alias("column_name"), F.col(value).cast("double").alias("v"))
+    values = values.where(F.col("column_name").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v"))
+    groups = [r[0] for r in values.select("column_name").distinct().collect()]
+    return _quantiles_of(values, groups, probs, direct_limit, accuracy)
+
+
+def _quantiles_of(
+    values: DataFrame, columns: list[str], probs: Sequence[float], direct_limit: int, accuracy: int
+) -> dict[str, list[float | None]]:
+    """Quantiles per ``column_name`` of a long (column_name, v) table of present values."""
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
     n_of = {r["column_name"]: int(r["n"]) for r in counts}
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}

@@ -320,3 +320,38 @@ def score_listings(cars: DataFrame, model: PipelineModel, key: str = "car_id") -
         "reasons",
         F.when(F.col("record_valid"), F.col("prediction")).alias("prediction"),
     )
+
+
+# Requests arriving later than this after they were sent count as late arrivals.
+LATE_ARRIVAL_SECONDS = 3600
+
+
+def request_latency_profile(requests: DataFrame, late_after_seconds: int = LATE_ARRIVAL_SECONDS) -> DataFrame:
+    """Per channel: requests, the share arriving late, and exact arrival-lag percentiles.
+
+    The lag is received_at - sent_at in seconds. Percentiles are exact (distributed selection,
+    see ``quantiles``); channels are few, so their list reaches the driver.
+    """
+    from gapwise.operators.quantiles import exact_group_quantiles
+
+    lag = ((F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6).alias("lag_sec")
+    lags = requests.select("channel", lag)
+    probs = [0.5, 0.95]
+    quantiles = exact_group_quantiles(lags, "channel", "lag_sec", probs)
+    summary = lags.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("lag_sec") > late_after_seconds).alias("n_late"),
+        F.max("lag_sec").alias("max_lag_sec"),
+    )
+    rows = [(c, q[0], q[1]) for c, q in quantiles.items()]
+    pct = requests.sparkSession.createDataFrame(rows, "channel string, p50_lag_sec double, p95_lag_sec double")
+    # One row per channel on each side.
+    return summary.join(F.broadcast(pct), "channel", "left").select(
+        "channel",
+        "n_requests",
+        "n_late",
+        (F.col("n_late") / F.col("n_requests")).alias("late_share"),
+        "p50_lag_sec",
+        "p95_lag_sec",
+        "max_lag_sec",
+    )

@@ -1,5 +1,6 @@
-"""Reference SQL for the car-profiling and feature jobs, for DuckDB over views named like the
-tables (``car_prices``, ``rental_delays``). The tests run each beside its Spark job."""
+"""Reference SQL for the car-profiling, feature and request-profile jobs, for DuckDB over views
+named like the tables (``car_prices``, ``rental_delays``, ``price_requests``). The tests run
+each beside its Spark job."""
 
 # Columns of the car table in table order, with their roles in the price models.
 CAR_NUMERIC = (
@@ -187,3 +188,11 @@ s AS (SELECT count(*) AS n, avg(abs(y - p)) AS mae, avg((y - p) * (y - p)) AS ms
 SELECT n, mae, sqrt(mse) AS rmse,
        CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2
 FROM s"""
+
+REQUEST_LATENCY_BY_CHANNEL_SQL = """
+WITH l AS (SELECT channel, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag_sec FROM price_requests)
+SELECT channel, count(*) AS n_requests, count(*) FILTER (WHERE lag_sec > 3600) AS n_late,
+       count(*) FILTER (WHERE lag_sec > 3600) / count(*) AS late_share,
+       quantile_cont(lag_sec, 0.5) AS p50_lag_sec, quantile_cont(lag_sec, 0.95) AS p95_lag_sec,
+       max(lag_sec) AS max_lag_sec
+FROM l GROUP BY channel"""
