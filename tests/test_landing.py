@@ -202,3 +202,12 @@ def test_csv_folder_reader_matches_landing(spark, small_dir, scratch_dir):
     got = sorted(tuple(r[c] for c in ["row_index"] + cols) for r in from_folder.collect())
     want = sorted(tuple(r[c] for c in ["row_index"] + cols) for r in parse_car_exports(files).collect())
     assert got == want
+
+
+def test_an_unfinished_marker_is_ignored(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "raw")
+    os.makedirs(os.path.join(target, "_LANDED-attempt-stale"))  # a marker whose write never committed
+    built = landing.land_once(spark, target, lambda: spark.range(3).toDF("x"))
+    assert built.count() == 3
+    again = landing.land_once(spark, target, lambda: spark.range(5).toDF("x"))
+    assert again.count() == 3
