@@ -272,3 +272,59 @@ __all__ = [
     "scenario_grid",
     "scenario_schema",
 ]
+
+
+def segment_scenarios(
+    rentals: DataFrame,
+    segment: str,
+    buffers: Sequence[float] = DEFAULT_BUFFERS,
+) -> DataFrame:
+    """The what-if per value of a segment column (null is its own segment), one row per
+    (segment, buffer_hours) with the scenario ratios.
+
+    Rows are reduced to (segment, conflict, first blocking buffer) and aggregated map-side
+    before any shuffle, so a segment holding most rentals costs one row per partition. The
+    expansion over buffers then runs on that reduced table.
+    """
+    require_columns(rentals, [segment, RAW_DELAY, RAW_GAP], "rentals")
+    ordered = _check_grid(buffers, [SCOPE_ALL])
+    n_buf = len(ordered)
+    has_price = PRICE in rentals.columns
+    gap = nan_to_null(RAW_GAP)
+    first_block = F.when(gap.isNull(), F.lit(n_buf)).otherwise(
+        sum((F.when(F.lit(60.0 * b) <= gap, 1).otherwise(0) for b in ordered), F.lit(0))
+    )
+    price = nan_to_null(F.col(PRICE).cast("double")) if has_price else F.lit(None).cast("double")
+    reduced = (
+        rentals.select(
+            F.col(segment).alias("segment"),
+            is_conflict(RAW_DELAY, RAW_GAP).alias("k"),
+            first_block.alias("fb"),
+            price.alias("p"),
+        )
+        .groupBy("segment", "k", "fb")
+        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("p").alias("psum"))
+    )
+    btype = _buffer_type(ordered)
+    buf_arr = F.array(*[F.lit(int(b) if isinstance(btype, T.LongType) else b).cast(btype) for b in ordered])
+    expanded = reduced.select("*", F.posexplode(buf_arr).alias("j", "buffer_hours")).withColumn(
+        "blocked", F.col("fb") <= F.col("j")
+    )
+    cnt, psum, blocked, conflict = F.col("cnt"), F.col("psum"), F.col("blocked"), F.col("k")
+    counts = expanded.groupBy("segment", "buffer_hours").agg(
+        F.sum(cnt).cast("bigint").alias("n_rentals"),
+        F.sum(F.when(blocked, cnt).otherwise(0)).alias("n_blocked"),
+        F.sum(F.when(conflict, cnt).otherwise(0)).alias("n_conflicts"),
+        F.sum(F.when(conflict & blocked, cnt).otherwise(0)).alias("n_resolved"),
+        F.coalesce(F.sum(F.when(blocked, psum)), F.lit(0.0)).alias("blocked_revenue"),
+        F.coalesce(F.sum(psum), F.lit(0.0)).alias("total_revenue"),
+    ).withColumn("has_price", F.lit(has_price))
+    return counts.select(
+        "segment",
+        "buffer_hours",
+        "n_rentals",
+        _ratio("n_blocked", "n_rentals").alias("blocked_ratio"),
+        revenue_ratio_expr().alias("revenue_blocked_ratio"),
+        _ratio("n_conflicts", "n_rentals").alias("conflict_ratio"),
+        _ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
+    )

@@ -156,3 +156,8 @@ def scenario_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_returns_by_car(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per car, how often its rentals come back late or collide with the next one."""
     return kpis.late_returns_by_car(_rentals(spark, tables_dir))
+
+
+def buffer_scenarios_by_checkin_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The what-if per raw check-in value, showing how the untrimmed Connect rule splits rentals."""
+    return scenarios.segment_scenarios(_rentals(spark, tables_dir), "checkin_type")

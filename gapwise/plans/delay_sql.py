@@ -286,3 +286,20 @@ SELECT car_id, count(*) AS n_rentals, count(*) FILTER (WHERE d > 0) AS n_late,
        avg(d) AS mean_delay_min
 FROM clean GROUP BY car_id"""
 )
+
+SCENARIOS_BY_CHECKIN_VALUE_SQL = (
+    "WITH " + _CLEAN_RENTALS + ",\n" + _WHOLE_HOURS + """,
+cells AS (
+  SELECT c.checkin_type AS segment, b.buffer_hours, count(*) AS n,
+         count(*) FILTER (WHERE c.g < 60 * b.buffer_hours) AS nb,
+         count(*) FILTER (WHERE coalesce(c.d, 0) > c.g) AS nc,
+         count(*) FILTER (WHERE coalesce(c.d, 0) > c.g AND c.g < 60 * b.buffer_hours) AS nr,
+         coalesce(sum(c.p) FILTER (WHERE c.g < 60 * b.buffer_hours), 0.0) AS rb,
+         coalesce(sum(c.p), 0.0) AS rt
+  FROM clean c CROSS JOIN buffers b
+  GROUP BY c.checkin_type, b.buffer_hours)
+SELECT segment, buffer_hours, n AS n_rentals, nb / n AS blocked_ratio,
+       CASE WHEN rt <> 0 THEN rb / rt ELSE 0.0 END AS revenue_blocked_ratio,
+       nc / n AS conflict_ratio, CASE WHEN nc > 0 THEN nr / nc ELSE 0.0 END AS conflicts_resolved_ratio
+FROM cells"""
+)

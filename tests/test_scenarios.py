@@ -203,3 +203,15 @@ def test_display_labels(spark):
         percent_label(F.col("p"), 1).alias("p"), price_label(F.col("e")).alias("e"), thousands(F.col("n")).alias("n")
     ).first()
     assert (row["p"], row["e"], row["n"]) == ("2.5%", "88 €", "12 345")
+
+
+def test_segments_equal_the_what_if_of_their_rows(spark):
+    table = _table(spark)
+    by_segment = {(r["segment"], r["buffer_hours"]): r for r in scenarios.segment_scenarios(table, "checkin_type").collect()}
+    for value in ["mobile", "connect", None]:
+        rows = table.where(F.col("checkin_type").eqNullSafe(F.lit(value)))
+        alone = {r["buffer_hours"]: r for r in scenarios.buffer_scenarios(rows, scopes=["all"]).collect()}
+        for b, row in alone.items():
+            seg = by_segment[(value, b)]
+            for k in ("n_rentals", "blocked_ratio", "revenue_blocked_ratio", "conflict_ratio", "conflicts_resolved_ratio"):
+                assert seg[k] == pytest.approx(row[k])
