@@ -65,18 +65,22 @@ def scenario_score(scenarios: DataFrame) -> DataFrame:
     return scenarios.select("buffer_hours", "scope", score_expr().alias("score"))
 
 
-def recommend_buffer(scenarios: DataFrame, rule: RecommendationRule = RecommendationRule()) -> DataFrame:
-    """One row per scope: the smallest eligible buffer, else the best-scoring one.
+def recommend_buffer(
+    scenarios: DataFrame, rule: RecommendationRule = RecommendationRule(), group: str = "scope"
+) -> DataFrame:
+    """One row per scope (or per value of ``group``, such as a segment): the smallest eligible
+    buffer, else the best-scoring one.
 
-    Ranking within a scope: eligible rows first; among ineligible rows, higher score first
+    Ranking within a group: eligible rows first; among ineligible rows, higher score first
     (unrounded doubles); then the smaller buffer. ``rule`` names the branch that chose the row.
+    The window is partitioned by the group, and each group holds one row per buffer.
     """
     eligible = (F.col("conflicts_resolved_ratio") >= rule.min_resolved) & (
         F.col("blocked_ratio") <= rule.max_blocked
     )
     eligible = F.coalesce(eligible, F.lit(False))
     ranked = scenarios.withColumns({"_eligible": eligible, "_score": score_expr()})
-    order = Window.partitionBy("scope").orderBy(
+    order = Window.partitionBy(group).orderBy(
         F.col("_eligible").desc(),
         F.when(~F.col("_eligible"), F.col("_score")).desc_nulls_last(),
         F.col("buffer_hours").asc(),
@@ -85,7 +89,7 @@ def recommend_buffer(scenarios: DataFrame, rule: RecommendationRule = Recommenda
         ranked.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") == 1)
         .select(
-            "scope",
+            group,
             "buffer_hours",
             "blocked_ratio",
             "conflicts_resolved_ratio",

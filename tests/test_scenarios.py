@@ -215,3 +215,10 @@ def test_segments_equal_the_what_if_of_their_rows(spark):
             seg = by_segment[(value, b)]
             for k in ("n_rentals", "blocked_ratio", "revenue_blocked_ratio", "conflict_ratio", "conflicts_resolved_ratio"):
                 assert seg[k] == pytest.approx(row[k])
+
+
+def test_recommendation_per_segment(spark):
+    segs = scenarios.segment_scenarios(_table(spark), "checkin_type")
+    recs = {r["segment"]: r for r in decision.recommend_buffer(segs, group="segment").collect()}
+    assert set(recs) == {"mobile", "connect", "Connect", " connect", "CONNECT", None}
+    assert all(r["rule"] in ("threshold", "score") for r in recs.values())
