@@ -1,9 +1,10 @@
 """Decisions over a scenario table: scores, status labels, the recommended buffer per scope and
 the reshaped tables a dashboard shows.
 
-A scenario table has one row per (buffer_hours, scope) cell - a few dozen rows at most - so
-these operators run on tiny inputs. Joins broadcast the per-scope side, which holds one row per
-scope.
+A scenario table has one row per (buffer_hours, scope) cell - a few dozen rows - so these
+operators run on tiny inputs. Joins broadcast the per-scope side, which holds one row per
+scope. Recommendations per segment rank within a window partitioned by segment, each holding
+one row per buffer, so they stay distributed however many segments there are.
 """
 
 from __future__ import annotations

@@ -161,3 +161,9 @@ def late_returns_by_car(spark: SparkSession, tables_dir: str) -> DataFrame:
 def buffer_scenarios_by_checkin_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The what-if per raw check-in value, showing how the untrimmed Connect rule splits rentals."""
     return scenarios.segment_scenarios(_rentals(spark, tables_dir), "checkin_type")
+
+
+def buffer_recommendation_by_checkin_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommended buffer for each raw check-in value, by the same rule as per scope."""
+    segments = scenarios.segment_scenarios(_rentals(spark, tables_dir), "checkin_type")
+    return decision.recommend_buffer(segments, group="segment")

@@ -303,3 +303,17 @@ SELECT segment, buffer_hours, n AS n_rentals, nb / n AS blocked_ratio,
        nc / n AS conflict_ratio, CASE WHEN nc > 0 THEN nr / nc ELSE 0.0 END AS conflicts_resolved_ratio
 FROM cells"""
 )
+
+RECOMMENDATION_BY_CHECKIN_VALUE_SQL = (
+    "WITH seg AS (" + SCENARIOS_BY_CHECKIN_VALUE_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + """)),
+ranked AS (
+  SELECT *, conflicts_resolved_ratio - blocked_ratio AS score,
+         conflicts_resolved_ratio >= 0.8 AND blocked_ratio <= 0.07 AS eligible
+  FROM seg)
+SELECT segment, buffer_hours, blocked_ratio, conflicts_resolved_ratio,
+       CASE WHEN eligible THEN 'threshold' ELSE 'score' END AS rule
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY segment
+        ORDER BY eligible DESC, CASE WHEN NOT eligible THEN score END DESC NULLS LAST, buffer_hours) AS rk
+      FROM ranked) WHERE rk = 1"""
+)
