@@ -121,11 +121,19 @@ def exact_group_quantiles(
     probs: Sequence[float],
     direct_limit: int = 100_000,
     accuracy: int = 10_000,
+    max_groups: int = 1_000,
 ) -> dict[str, list[float | None]]:
-    """Exact quantiles of ``value`` within each group of ``group`` (a column of few groups)."""
+    """Exact quantiles of ``value`` within each group of ``group``, a column of few groups.
+
+    The group names reach the driver, so their number is checked first: beyond ``max_groups``
+    this raises, and ``percentile_approx`` grouped by the column is the way to go.
+    """
     values = df.select(F.col(group).cast("string").alias("column_name"), F.col(value).cast("double").alias("v"))
     values = values.where(F.col("column_name").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v"))
-    groups = [r[0] for r in values.select("column_name").distinct().collect()]
+    names = values.select("column_name").distinct()
+    if names.limit(max_groups + 1).count() > max_groups:
+        raise ValueError(f"More than {max_groups} groups in {group!r}; use approximate grouped percentiles")
+    groups = [r[0] for r in names.collect()]
     return _quantiles_of(values, groups, probs, direct_limit, accuracy)
 
 

@@ -330,7 +330,8 @@ def request_latency_profile(requests: DataFrame, late_after_seconds: int = LATE_
     """Per channel: requests, the share arriving late, and exact arrival-lag percentiles.
 
     The lag is received_at - sent_at in seconds. Percentiles are exact (distributed selection,
-    see ``quantiles``); channels are few, so their list reaches the driver.
+    see ``quantiles``). The channel list reaches the driver and the per-channel percentiles
+    are broadcast; ``exact_group_quantiles`` checks that there are at most 1,000 channels.
     """
     from gapwise.operators.quantiles import exact_group_quantiles
 
@@ -345,7 +346,7 @@ def request_latency_profile(requests: DataFrame, late_after_seconds: int = LATE_
     )
     rows = [(c, q[0], q[1]) for c, q in quantiles.items()]
     pct = requests.sparkSession.createDataFrame(rows, "channel string, p50_lag_sec double, p95_lag_sec double")
-    # One row per channel on each side.
+    # At most 1,000 rows (checked above) on the broadcast side.
     return summary.join(F.broadcast(pct), "channel", "left").select(
         "channel",
         "n_requests",

@@ -33,3 +33,12 @@ def test_small_cases(spark):
     assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]) == {"x": [1.75, 2.5, 4.75]}
     empty = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(empty, ["x"], [0.5]) == {"x": [None]}
+
+
+def test_group_quantiles_and_their_bound(spark):
+    from gapwise.operators.quantiles import exact_group_quantiles
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 9.0)], "g string, x double")
+    assert exact_group_quantiles(df, "g", "x", [0.5]) == {"a": [2.0], "b": [5.0]}
+    with pytest.raises(ValueError):
+        exact_group_quantiles(df, "g", "x", [0.5], max_groups=1)
