@@ -7,7 +7,6 @@ driver.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -165,9 +164,6 @@ def save_model(fitted: FittedModel, roles: FeatureRoles, path: str, feature_colu
     return table
 
 
-def model_location(path: str) -> str:
-    """The pipeline folder of a stored bundle, or ``path`` itself for a bare pipeline."""
-    return f"{path}/model"
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict | None]:
@@ -199,8 +195,6 @@ def probe_models(spark: SparkSession, locations: list[str]) -> DataFrame:
     )
 
 
-def manifest_json(manifest: dict) -> str:
-    return json.dumps(manifest, sort_keys=True)
 
 
 __all__ = [

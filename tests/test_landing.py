@@ -211,3 +211,23 @@ def test_an_unfinished_marker_is_ignored(spark, scratch_dir):
     assert built.count() == 3
     again = landing.land_once(spark, target, lambda: spark.range(5).toDF("x"))
     assert again.count() == 3
+
+
+def test_landing_folder_reader(spark, small_dir, scratch_dir):
+    from gapwise.sources.tables import read_landing_folder
+
+    con = duckdb.connect()
+    raw = con.execute(f"SELECT path, content FROM '{small_dir}/landing_files.parquet'").fetchall()
+    for path, content in raw:
+        target = os.path.join(scratch_dir, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    folder = read_landing_folder(spark, scratch_dir)
+    assert folder.columns == ["path", "modification_time", "length", "content"]
+    from_folder = decode_workbooks(folder).groupBy().count().first()[0]
+    from_table = decode_workbooks(spark.read.parquet(f"{small_dir}/landing_files.parquet")).count()
+    assert from_folder == from_table
+    assert parse_car_exports(folder).count() == parse_car_exports(
+        spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    ).count()
