@@ -197,3 +197,12 @@ def test_only_the_workbook_decoder_runs_python(spark, small_dir):
     assert "Python" not in scoring_plan and "ArrowEval" not in scoring_plan
     landing = spark.read.parquet(f"{small_dir}/landing_files.parquet")
     assert "MapInArrow" in decode_workbooks(landing)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_answering_requests_shuffles_once_by_request(spark, small_dir):
+    cars = spark.read.parquet(f"{small_dir}/car_prices.parquet")
+    model = mo.fit_price_model(fe.labelled_rows(cars), fe.feature_roles(cars), mo.linear_estimator(), mo.LINEAR).model
+    requests = spark.read.parquet(f"{small_dir}/price_requests.parquet")
+    plan = rq.answer_requests(requests, model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

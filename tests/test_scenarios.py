@@ -222,3 +222,11 @@ def test_recommendation_per_segment(spark):
     recs = {r["segment"]: r for r in decision.recommend_buffer(segs, group="segment").collect()}
     assert set(recs) == {"mobile", "connect", "Connect", " connect", "CONNECT", None}
     assert all(r["rule"] in ("threshold", "score") for r in recs.values())
+
+
+def test_what_if_shuffles_only_partial_aggregates(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/rental_delays.parquet")
+    plan = scenarios.buffer_scenarios(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("partial_") >= 2
