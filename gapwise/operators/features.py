@@ -132,8 +132,15 @@ def impute_median(train: DataFrame, numeric: Sequence[str]) -> DataFrame:
 def impute_mode(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Most frequent value of each categorical feature over the training rows, exactly as
     stored; the smallest in code-point order on a tie. Features with no value are left out."""
+    return category_summary(train, categorical).select("column_name", "fill_value")
+
+
+def category_summary(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Per categorical feature: its most frequent training value (see ``impute_mode``) and the
+    number of distinct values, which is also the size of its one-hot block (nulls are filled
+    with a value already counted)."""
     if not categorical:
-        return train.sparkSession.createDataFrame([], "column_name string, fill_value string")
+        return train.sparkSession.createDataFrame([], "column_name string, fill_value string, n_values bigint")
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in categorical]
     )
@@ -144,10 +151,10 @@ def impute_mode(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # Highest count first, then the smallest value: the minimum of (-count, value).
-    best = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("fill_value")
+    return counts.groupBy("column_name").agg(
+        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("fill_value"),
+        F.count(F.lit(1)).alias("n_values"),
     )
-    return best
 
 
 def one_hot_vocabulary(train: DataFrame, categorical: Sequence[str], fills: dict[str, str]) -> DataFrame:
@@ -179,10 +186,14 @@ def _quote(name: str) -> str:
 class FillValues:
     numeric: dict[str, float]
     categorical: dict[str, str]
+    # Distinct training values per categorical feature: the width of its one-hot block.
+    vocabulary: dict[str, int] | None = None
 
 
 def vocabulary_sizes(train: DataFrame, roles: FeatureRoles, fills: FillValues) -> dict[str, int]:
     """Number of distinct filled training categories per categorical feature."""
+    if fills.vocabulary is not None:
+        return dict(fills.vocabulary)
     cats = [c for c in roles.categorical if c in fills.categorical]
     if not cats:
         return {}
@@ -195,8 +206,10 @@ def vocabulary_sizes(train: DataFrame, roles: FeatureRoles, fills: FillValues) -
 def learn_fill_values(train: DataFrame, roles: FeatureRoles) -> FillValues:
     """Fill values from the training rows; one small row reaches the driver per role."""
     num = {r["column_name"]: float(r["fill_value"]) for r in impute_median(train, roles.numeric).collect()}
-    cat = {r["column_name"]: r["fill_value"] for r in impute_mode(train, roles.categorical).collect()}
-    return FillValues(num, cat)
+    summary = category_summary(train, roles.categorical).collect()
+    cat = {r["column_name"]: r["fill_value"] for r in summary}
+    vocab = {r["column_name"]: int(r["n_values"]) for r in summary}
+    return FillValues(num, cat, vocab)
 
 
 def feature_stages(roles: FeatureRoles, fills: FillValues) -> list:
