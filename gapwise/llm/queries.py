@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm import simhash
+from gapwise.llm import mixing, order_minhash, packing, quality_rules, sharding, simhash
 from gapwise.sources.tables import read_table
 
 DOCUMENTS = "documents"
+LABELS = "labels"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +23,47 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
         F.col("group_id").alias("component_id"),
     )
+
+
+def edited_document_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's Order MinHash fingerprint, next to that of an edited copy of it."""
+    return order_minhash.compare_with_edited(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it.
+
+    Documents labelled as good are the trusted side of the n-gram ratio.
+    """
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    ratios = quality_rules.log_ratios(quality_rules.ngram_counts(docs, trusted_ids(spark, tables_dir)))
+    return docs.select("doc_id", quality_rules.quality_verdict("text", ratios).alias("verdict")).select(
+        "doc_id", "verdict.*"
+    )
+
+
+def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LABELS).where("quality = 1").select("doc_id")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, and its source's target."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text", "source")
+    return mixing.mixture(docs).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times"
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard out of 16, its slot in it, and its shard out of 17."""
+    shards = sharding.assign_shards(read_table(spark, tables_dir, DOCUMENTS), shards=16)
+    return shards.withColumn("law", F.lit("key"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds the tokenizer files; by default the folder in TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack(read_table(spark, tables_dir, DOCUMENTS), path, capacity=2048)
