@@ -60,17 +60,17 @@ def _time_of(share: Column, drift: Column) -> Column:
     return 2 * share / (rest + F.sqrt(rest * rest + 4 * drift * share))
 
 
-def mixture(docs: DataFrame) -> DataFrame:
+def mixture(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """When training reads each document: (row, size, source_size, target, times).
 
-    ``row`` holds the columns of ``docs``; ``size`` is its number of words, 0 for a null text.
+    ``row`` holds ``columns`` of ``docs``, by default all; ``size`` is its number of words, 0 for a null text.
     ``times`` has an entry in 0..1 for each pass that reads the document: none, one or two. A null
     source is a source of its own. The documents of a source are taken in a mixed order that
     is the same on every run, until half of the next one would pass the target.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD))
     rows = running.dealt(
-        docs, F.col("source").alias("source"), [F.col("doc_id"), F.xxhash64("text")], size
+        docs, F.col("source").alias("source"), [F.col("doc_id"), F.xxhash64("text")], size, columns
     )
     cells = running.cell_totals(rows)
     middles = F.transform(

@@ -70,8 +70,9 @@ def text_statistics(text: bytes) -> dict[str, int]:
 def ngram_counts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Count the n-grams of all documents: (bucket, corpus, trusted).
 
-    ``trusted_ids`` has one column of document ids, which may repeat. Each task sums its rows
-    before anything is shuffled.
+    ``trusted_ids`` has one column of document ids, which may repeat. They should be drawn from the
+    good documents with their copies: a text with many copies in the corpus but none among the
+    trusted documents counts as untrusted. Each task sums its rows before anything is shuffled.
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
     rows = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(

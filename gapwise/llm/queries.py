@@ -7,11 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm import mixing, order_minhash, packing, quality_rules, sharding, simhash
+from gapwise.llm import (
+    mixing,
+    order_minhash,
+    packing,
+    passages,
+    private_data,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+)
 from gapwise.sources.tables import read_table
 
 DOCUMENTS = "documents"
 LABELS = "labels"
+LEAST_SCORE = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -49,7 +60,7 @@ def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, and its source's target."""
     docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text", "source")
-    return mixing.mixture(docs).select(
+    return mixing.mixture(docs, ["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times"
     )
 
@@ -67,3 +78,43 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return packing.pack(read_table(spark, tables_dir, DOCUMENTS), path, capacity=2048)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score for every document; a fifth of the ids is held out of learning."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    labels = read_table(spark, tables_dir, LABELS).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = passages.quality_score("text", passages.learn_quality(docs, labels))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= LEAST_SCORE).cast("int")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes that occur again."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, DOCUMENTS))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts and spans of the strict forms, and all spans."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
+    found = private_data.find_private_data(docs, private_data.learn_detector(docs))
+    counts = [
+        F.size(F.filter("strict", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(private_data.KINDS)
+    ]
+    return found.select(
+        "row.doc_id",
+        *counts,
+        F.sha2(private_data.span_text("strict"), 256).alias("base_sha256"),
+        private_data.span_text("spans").alias("spans"),
+    )

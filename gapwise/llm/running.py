@@ -11,15 +11,19 @@ from gapwise.llm.common import stored
 CELL_BITS = 12
 
 
-def dealt(df: DataFrame, group: Column, identity: list[Column], size: Column) -> DataFrame:
+def dealt(
+    df: DataFrame, group: Column, identity: list[Column], size: Column, columns: list[str] | None = None
+) -> DataFrame:
     """Rows as (row, grp, cell, place, size): ``place`` is a struct that orders the rows of a group.
 
+    ``row`` holds ``columns`` of ``df``, by default all.
+
     The order is by a hash of ``identity``, then ``identity`` itself, so it is mixed but the same
     on every run; rows equal in all of it are interchangeable. Nulls are ordinary group values.
     """
     mixed = F.xxhash64(*identity)
     return df.select(
-        F.struct("*").alias("row"),
+        F.struct(*(columns or df.columns)).alias("row"),
         F.struct(group).alias("grp"),
         F.shiftrightunsigned(mixed, 64 - CELL_BITS).alias("cell"),
         F.struct(mixed, *identity).alias("place"),
