@@ -5,15 +5,20 @@ text positions. The tree is descended level by level instead of sorting all suff
 groups positions by a hash of a longer common string, and only positions that still share it
 with another go on. Hot passages are counted by partial sums, never gathered.
 
-1. Every window of PASSAGE bytes contains an anchor, the string of ANCHOR bytes with the lowest hash
-   in it. Equal windows have equal anchors, so windows whose anchor occurs once are unique.
-2. Neighbouring windows with the same anchor form a segment. If all segments around an anchor
-   read alike and there are several, all their windows are repeated.
-3. Where they differ, at the ends of repeated passages, the windows themselves are counted.
+A run is some neighbouring windows of PASSAGE bytes. Its core is a string inside all of them, its
+content everything they cover. Runs whose core occurs once are unique, and runs whose content
+occurs again are repeated. One run for each content left goes to the next level:
+
+1. Every window contains an anchor, the string of ANCHOR bytes with the lowest hash in it. Neighbours
+   with the same anchor form a run, with the anchor as its core.
+2. These runs are cut into blocks of up to BLOCK_WINDOWS windows, counted from the anchor.
+3. Single windows are their own core and content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +30,7 @@ from gapwise.llm.hashing import U64, SubstringHashes
 
 PASSAGE = 200
 ANCHOR = 40
+BLOCK_WINDOWS = 16
 _PLACE = U64((1 << 24) - 1)
 
 
@@ -38,12 +44,18 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def segments(text: bytes) -> np.ndarray:
-    """The windows of a text, grouped by anchor: rows of (start, windows, anchor, content).
+def packed_run(start, windows, lead):
+    """A run as one number: its first start, its windows (up to 255) and the distance to its anchor."""
+    return start << 16 | windows << 8 | lead
 
-    ``anchor`` and ``content`` are hashes, of the anchor and of all bytes of the segment's windows.
-    """
-    found = [np.zeros((0, 4), np.int64)]
+
+def unpacked_run(run: int) -> tuple[int, int, int]:
+    return run >> 16, run >> 8 & 255, run & 255
+
+
+def anchored_runs(text: bytes) -> np.ndarray:
+    """All windows of a text in runs with a common anchor: rows of (run, core, content)."""
+    found = [np.zeros((0, 3), np.int64)]
     for at in range(0, len(text) - PASSAGE + 1, hashing.BLOCK):
         data = np.frombuffer(text, np.uint8, min(hashing.BLOCK + PASSAGE - 1, len(text) - at), at)
         hashes = SubstringHashes(data)
@@ -52,25 +64,45 @@ def segments(text: bytes) -> np.ndarray:
         starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         ends = np.append(starts[1:], len(lowest))
         content = hashes.between(starts, ends - 1 + PASSAGE)
-        anchor = anchors[(lowest[starts] & _PLACE).astype(np.int64)]
-        found.append(np.column_stack([starts + at, ends - starts, anchor.view(np.int64), content.view(np.int64)]))
+        place = (lowest[starts] & _PLACE).astype(np.int64)
+        runs = packed_run(starts + at, ends - starts, place - starts)
+        found.append(np.column_stack([runs, anchors[place].view(np.int64), content.view(np.int64)]))
+    return np.concatenate(found)
+
+
+def block_runs(text: bytes, runs: list[int]) -> np.ndarray:
+    """Anchored runs cut into blocks: rows of (run, core, content).
+
+    A block's core is the part common to all windows that the whole block would have, so runs
+    that stop inside a block still compare.
+    """
+    found = [np.zeros((0, 3), np.int64)]
+    for start, windows, lead in map(unpacked_run, sorted(set(runs))):
+        hashes = SubstringHashes(np.frombuffer(text, np.uint8, windows + PASSAGE - 1, start))
+        near = np.arange((lead - windows + 1) // BLOCK_WINDOWS, lead // BLOCK_WINDOWS + 1) * BLOCK_WINDOWS
+        far = np.minimum(near + BLOCK_WINDOWS - 1, PASSAGE - ANCHOR)
+        first, last = lead - np.minimum(far, lead), lead - np.maximum(near, lead - windows + 1)
+        core = hashes.between(lead - near, lead - far + PASSAGE)
+        content = hashes.between(first, last + PASSAGE)
+        cut = packed_run(start + first, last - first + 1, 0)
+        found.append(np.column_stack([cut, core.view(np.int64), content.view(np.int64)]))
     return np.concatenate(found)
 
 
-def window_hashes(text: bytes, runs: list[tuple[int, int]]) -> np.ndarray:
-    """(start, hash) of the windows in runs given as (first start, windows)."""
+def window_runs(text: bytes, runs: list[int]) -> np.ndarray:
+    """The single windows of some runs: rows of (run, core)."""
     found = [np.zeros((0, 2), np.int64)]
-    for start, windows in sorted(set(runs)):
-        data = np.frombuffer(text, np.uint8, windows + PASSAGE - 1, start)
-        hashes = SubstringHashes(data).windows(PASSAGE)
-        found.append(np.column_stack([np.arange(start, start + windows), hashes.view(np.int64)]))
+    for start, windows, _ in map(unpacked_run, sorted(set(runs))):
+        hashes = SubstringHashes(np.frombuffer(text, np.uint8, windows + PASSAGE - 1, start)).windows(PASSAGE)
+        single = packed_run(np.arange(start, start + windows), 1, 0)
+        found.append(np.column_stack([single, hashes.view(np.int64)]))
     return np.concatenate(found)
 
 
-def repeated_spans(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def repeated_spans(runs: list[int]) -> list[tuple[int, int]]:
     """The byte spans (start, end) covered by runs of repeated windows, merged where they touch."""
     spans: list[tuple[int, int]] = []
-    for start, windows in sorted(runs):
+    for start, windows, _ in map(unpacked_run, sorted(runs)):
         end = start + windows - 1 + PASSAGE
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
@@ -91,47 +123,48 @@ def _lists(rows: list[np.ndarray], names: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, names))
 
 
-def _runs(value: pa.Scalar) -> list[tuple[int, int]]:
-    return [(run["start"], run["windows"]) for run in value.as_py() or []]
+def _collected(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("key").agg(F.collect_list("run").alias("runs"))
+
+
+def _cut_further(docs: DataFrame, runs: DataFrame, cut: Callable[[bytes, list[int]], np.ndarray], names: list[str]) -> DataFrame:
+    """Cut the given runs of the texts; (key, *names)."""
+    kind = ", ".join(f"{name}: bigint" for name in names)
+    listed = F.arrow_udf(
+        lambda texts, found: _lists([cut(text, run.as_py()) for text, run in zip(text_bytes(texts), found)], names),
+        f"array<struct<{kind}>>",
+    )
+    return docs.join(_collected(runs), "key").select("key", F.explode(listed("text", "runs")).alias("part")).select("key", "part.*")
+
+
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs whose core occurs more than once."""
+    return runs.join(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "core")
+
+
+def _judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The repeated runs, and one run for each content whose core is shared; both (key, run)."""
+    shared = _shared(runs)
+    contents = shared.groupBy("core", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "run")).alias("one"))
+    again = contents.where("n > 1").select("core", "content")
+    return shared.join(again, ["core", "content"]).select("key", "run"), contents.select("one.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of repeated windows of each document: (key, start, windows), maybe overlapping.
+    """Runs of repeated windows of each document: (key, run), maybe overlapping.
 
     ``docs`` is (key, text); rows with one key have one text.
     """
-    names = ["start", "windows", "anchor", "content"]
+    names = ["run", "core", "content"]
     listed = F.arrow_udf(
-        lambda texts: _lists([segments(text) for text in text_bytes(texts)], names),
-        "array<struct<start: bigint, windows: bigint, anchor: bigint, content: bigint>>",
-    )
-    parts = docs.select("key", F.explode(listed("text")).alias("part")).select("key", "part.*")
-    shared = (
-        parts.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("n > 1")
-        .select("anchor", (F.col("low") == F.col("high")).alias("alike"))
-    )
-    candidates = parts.select("key", "start", "windows", "anchor").join(shared, "anchor")
-
-    hashed = F.arrow_udf(
-        lambda texts, runs: _lists(
-            [window_hashes(text, _runs(run)) for text, run in zip(text_bytes(texts), runs)], ["start", "hash"]
-        ),
-        "array<struct<start: bigint, hash: bigint>>",
-    )
-    open_runs = candidates.where(~F.col("alike")).groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = (
-        docs.join(open_runs, "key")
-        .select("key", F.explode(hashed("text", "runs")).alias("window"))
-        .select("key", "window.*")
-    )
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return (
-        candidates.where("alike")
-        .select("key", "start", "windows")
-        .union(windows.join(again, "hash").select("key", "start", F.lit(1).cast("long")))
+        lambda texts: _lists([anchored_runs(text) for text in text_bytes(texts)], names),
+        "array<struct<run: bigint, core: bigint, content: bigint>>",
     )
+    anchored = docs.select("key", F.explode(listed("text")).alias("part")).select("key", "part.*")
+    repeated, rest = _judged(anchored)
+    repeated_blocks, rest = _judged(_cut_further(docs, rest, block_runs, names))
+    windows = _shared(_cut_further(docs, rest, window_runs, names[:2])).select("key", "run")
+    return repeated.union(repeated_blocks).union(windows)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -145,14 +178,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), text_or_empty().alias("text")
     )
-    runs = repeated_runs(keyed).groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    runs = _collected(repeated_runs(keyed))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kind = pa.struct([("spans", pa.list_(span)), ("kept", pa.binary())])
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
         for text, run in zip(text_bytes(texts), found):
-            spans = repeated_spans(_runs(run))
+            spans = repeated_spans(run.as_py() or [])
             rows.append({"spans": [{"start": a, "end": b} for a, b in spans], "kept": without_spans(text, spans)})
         return pa.array(rows, kind)
 
