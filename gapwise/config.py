@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session option naming the shared folder for stored results (scenario CSV, raw tables, models).
 OUTPUT_DIR_CONF = "spark.gapwise.outputDir"
@@ -69,10 +69,23 @@ def output_root(spark: SparkSession) -> str:
 
 def dataset_folder(spark: SparkSession, tables_dir: str) -> str:
     """Sub-folder of the output root for results derived from one folder of input tables."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{key}"
 
 
+def files_version(df: DataFrame) -> str:
+    """A short digest of the names, sizes and times of the files that ``df`` reads."""
+    context = df.sparkSession.sparkContext
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(name))
+        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.config import path_exists, spread
+from gapwise.config import path_exists
 from gapwise.operators.features import (
     FEATURES,
     KEY,
@@ -51,6 +51,12 @@ def linear_estimator() -> Estimator:
     )
 
 
+# Candidate thresholds per numeric feature.
+MAX_BINS = 256
+# Training rows are always dealt into this many partitions.
+TRAINING_PARTITIONS = 32
+
+
 def forest_estimator(num_trees: int = 200, max_depth: int = MAX_TREE_DEPTH, seed: int = 42) -> Estimator:
     """Bootstrapped regression trees trying every feature at each split."""
     return RandomForestRegressor(
@@ -65,7 +71,8 @@ def forest_estimator(num_trees: int = 200, max_depth: int = MAX_TREE_DEPTH, seed
         minInstancesPerNode=1,
         seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=4096,
+        maxBins=MAX_BINS,
+        maxMemoryInMB=512,
     )
 
 
@@ -98,9 +105,13 @@ class FittedModel:
     fills: FillValues
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give iterative learners at least one partition per core; larger inputs are left as read."""
-    return spread(df)
+def dealt_for_training(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Rows dealt by ``car_id`` and sorted in each partition.
+
+    A forest draws its samples partition by partition, so the same rows give the same trees
+    however they were read. Raise ``partitions`` for tables too large for the default.
+    """
+    return df.repartition(partitions, KEY).sortWithinPartitions(*df.columns)
 
 
 def fit_price_model(train: DataFrame, roles: FeatureRoles, estimator: Estimator, name: str) -> FittedModel:
@@ -115,7 +126,7 @@ def fit_price_model(train: DataFrame, roles: FeatureRoles, estimator: Estimator,
         sizes = vocabulary_sizes(train, roles, fills)
         extra.append(reference_slot_slicer(roles, fills, sizes, LINEAR_DESIGN))
     pipeline = price_pipeline(roles, fills, estimator, extra)
-    return FittedModel(name, pipeline.fit(spread_for_training(train)), fills)
+    return FittedModel(name, pipeline.fit(dealt_for_training(train)), fills)
 
 
 def test_predictions(fitted: FittedModel, test: DataFrame, key: str = KEY) -> DataFrame:

@@ -80,7 +80,7 @@ def train_price_models(
 
     labelled = fe.labelled_rows(cars)
     train, test = fe.split_rows(labelled)
-    train = mo.spread_for_training(train).persist()
+    train = train.persist()
     test = test.persist()
     n_train = train.count()
 

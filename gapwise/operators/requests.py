@@ -53,6 +53,8 @@ REQUEST_FIELDS = (
 ) + FLAG_FIELDS
 
 # Request-level reasons for rejection, in order of precedence.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
 NULL_PAYLOAD = "null_payload"
 MALFORMED_JSON = "malformed_json"
 MISSING_INPUT = "missing_input"
@@ -114,12 +116,27 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
 
     Adds ``_records`` (the ``input`` array as variants), ``n_records`` and ``envelope_reason``:
     null when the payload is an object whose ``input`` is a non-empty array, else the first
-    of null_payload, malformed_json, missing_input, input_not_list, empty_input.
+    of null_payload, malformed_json, missing_input, input_not_list, empty_input. A key that repeats
+    in an object is valid JSON and its last value counts; this sets the session's
+    ``REPEATED_KEYS_CONF``, without which Spark rejects such payloads.
     """
+    # A parser stops at the end of the first document. So the payload is parsed as the first
+    # element of an array whose second is its own hash: text after the document, or another
+    # document, leaves the hash out of second place.
+    requests.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
+    mark = F.xxhash64("payload")
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), mark, F.lit("]")))
     # Each step reads the column made by the one before, so every payload is parsed once.
     staged = (
         spread(requests)
-        .withColumn("_v", F.try_parse_json(F.col("payload")))
+        .withColumn("_pair", F.try_variant_get(parsed, "$", "array<variant>"))
+        .withColumn(
+            "_v",
+            F.when(
+                (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "bigint") == mark),
+                F.get("_pair", F.lit(0)),
+            ),
+        )
         .withColumn("_inp", F.variant_get(F.col("_v"), "$.input", "variant"))
         .withColumn("_records", F.try_variant_get(F.col("_inp"), "$", "array<variant>"))
     )
@@ -137,7 +154,7 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
             "envelope_reason": reason,
             "_envelope_code": code,
         }
-    ).drop("_v", "_inp")
+    ).drop("_pair", "_v", "_inp")
 
 
 def record_checks(envelopes: DataFrame, require_model_key: bool = True, keep_rejected: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """Pricing and car-profiling jobs over a folder holding the ``car_prices`` table.
 
-The model-dependent jobs share one training run per input folder: the first of them to run
-trains and stores everything (see ``operators.pricing``); the others read what it stored.
+``train_price_models`` always trains and stores everything (see ``operators.pricing``). The other
+model-dependent jobs read what it stored for the same input files, and train first if there is
+nothing.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.config import dataset_folder
+from gapwise.config import dataset_folder, files_version
 from gapwise.operators import features as fe
 from gapwise.operators import models as mo
 from gapwise.operators import pricing, profiling
@@ -21,11 +22,12 @@ def _cars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pricing_store(spark: SparkSession, tables_dir: str) -> pricing.PricingStore:
-    return pricing.PricingStore(f"{dataset_folder(spark, tables_dir)}/pricing")
+    version = files_version(_cars(spark, tables_dir))
+    return pricing.PricingStore(f"{dataset_folder(spark, tables_dir)}/pricing-{version}")
 
 
 def ensure_trained(spark: SparkSession, tables_dir: str) -> pricing.PricingStore:
-    """Train and store the price models for this folder unless a completed run is stored."""
+    """Train and store the price models unless a completed run on the same files is stored."""
     store = pricing_store(spark, tables_dir)
     if not pricing.is_trained(spark, store):
         pricing.train_price_models(_cars(spark, tables_dir), store)
@@ -115,8 +117,8 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = ensure_trained(spark, tables_dir)
-    return pricing.comparison_table(spark, store).drop("position")
+    """Train both models anew and return their comparison."""
+    return pricing.train_price_models(_cars(spark, tables_dir), pricing_store(spark, tables_dir)).drop("position")
 
 
 def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:

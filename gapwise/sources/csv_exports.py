@@ -1,9 +1,9 @@
 """Parsing car-price CSV exports held in a landing table into typed car rows, on the JVM.
 
 Each file's bytes are decoded and split into lines inside the row that holds the file, so the
-header travels with its data lines and no join or shuffle is needed. Fields are parsed with
-``from_csv`` (quotes removed, a quoted comma kept in its field) and matched to the target
-columns by header name.
+header travels with its data lines and no join or shuffle is needed. Each line is split once:
+quotes around a field are removed, a quoted comma stays in its field, and a doubled quote inside
+quotes is one quote. Fields are matched to the target columns by header name.
 """
 
 from __future__ import annotations
@@ -33,10 +33,8 @@ CAR_EXPORT_COLUMNS = (
 )
 # Tokens that mean a missing value in the exports.
 MISSING_TOKENS = ("", "NA", "n/a")
-# Widest line parsed; fields beyond it are ignored.
-MAX_FIELDS = 64
-
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+# A field with the comma before it: quoted, or up to the next comma.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 RAW_CAR_SCHEMA = T.StructType(
     [
@@ -52,8 +50,15 @@ RAW_CAR_SCHEMA = T.StructType(
 
 
 def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """The fields of one line, however many there are."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(
+        raw,
+        lambda f: F.when(
+            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(f),
+    )
 
 
 def _typed(raw: Column, kind: str) -> Column:
@@ -83,7 +88,7 @@ def parse_car_exports(landing: DataFrame) -> DataFrame:
 
     def by_name(name: str) -> Column:
         position = F.array_position(F.col("_names"), F.lit(name))
-        return F.when(position > 0, F.element_at(F.col("_f"), position.cast("int")))
+        return F.when(position > 0, F.get(F.col("_f"), position.cast("int") - 1))
 
     return with_fields.select(
         "path",

@@ -118,6 +118,19 @@ def test_workbooks_match_independent_reading(spark, small_dir):
     assert len(decoded) == expected
 
 
+def test_wide_csv_exports_and_doubled_quotes(spark):
+    # A made-up export whose known columns come after 70 others.
+    names = ",".join(f"extra_{i}" for i in range(70))
+    text = f''',{names},model_key,mileage,fuel
+7,{"x," * 70}"a ""b"", c",12,"back\\slash\\"
+8,{"," * 70}"",13,"say ""hi"""
+9,"only, one"
+'''
+    out = parse_car_exports(_landing(spark, [("landing/pricing/x.csv", text.encode("utf-8"))]))
+    rows = {r["row_index"]: (r["model_key"], r["mileage"], r["fuel"]) for r in out.collect()}
+    assert rows == {7: ('a "b", c', 12, "back\\slash\\"), 8: (None, 13, 'say "hi"'), 9: (None, None, None)}
+
+
 def test_csv_export_rules(spark):
     # A made-up export: BOM, CRLF, quoted comma, missing tokens, a bad number, a ragged last line.
     text = (

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gapwise.operators import features as fe
 from gapwise.operators import models as mo
+from gapwise.operators import pricing
 from gapwise.operators import requests as rq
+from gapwise.plans import pricing_jobs, scoring_jobs
 
 CAR_SCHEMA = (
     "car_id bigint, model_key string, mileage bigint, engine_power bigint, fuel string, paint_color string, "
@@ -127,6 +129,45 @@ def test_forest_laws_and_reproducibility(spark):
     assert mo.regression_metrics(a).first()["r2"] > baseline.first()["r2"]
 
 
+def test_forest_does_not_depend_on_how_rows_were_read(spark):
+    cars = _cars(spark, noise=True)
+    roles = fe.feature_roles(cars)
+    train, test = fe.split_rows(fe.labelled_rows(cars))
+    predicted = []
+    for rows in (train.repartition(3), train.repartition(11).orderBy("mileage")):
+        fitted = mo.fit_price_model(rows, roles, mo.forest_estimator(num_trees=5, max_depth=8), mo.FOREST)
+        predicted.append(sorted((r["car_id"], r["prediction"]) for r in mo.test_predictions(fitted, test).collect()))
+    assert predicted[0] == predicted[1]
+
+
+def test_training_stores_metrics_choice_and_model(spark, scratch_dir):
+    cars = _cars(spark, noise=True)
+    store = pricing.PricingStore(scratch_dir)
+    table = {r["model"]: r for r in pricing.train_price_models(cars, store, num_trees=3, max_depth=4).collect()}
+    assert set(table) == {mo.LINEAR, mo.FOREST}
+    for name, row in table.items():
+        stored = [(r["actual"], r["prediction"]) for r in spark.read.parquet(store.test_predictions(name)).collect()]
+        assert row["n_test"] == len(stored)
+        assert row["mae"] == pytest.approx(np.mean([abs(a - b) for a, b in stored]))
+    best = max(table.values(), key=lambda r: r["r2"])
+    assert [r["model"] for r in table.values() if r["chosen"]] == [best["model"]]
+    _, manifest = mo.load_model(spark, store.bundle)
+    assert manifest["model_type"] == best["model"]
+    with pytest.raises(ValueError):
+        pricing.train_price_models(cars.drop(fe.TARGET), pricing.PricingStore(f"{scratch_dir}/none"))
+
+
+def test_stored_runs_belong_to_their_input_files(spark, scratch_dir):
+    cars = _cars(spark, noise=True)
+    cars.write.parquet(f"{scratch_dir}/car_prices.parquet")
+    before = pricing_jobs.pricing_store(spark, scratch_dir)
+    assert pricing_jobs.pricing_store(spark, f"file:{scratch_dir}/") == before
+    with pytest.raises(FileNotFoundError):
+        scoring_jobs.stored_price_model(spark, scratch_dir)
+    cars.limit(5).write.mode("append").parquet(f"{scratch_dir}/car_prices.parquet")
+    assert pricing_jobs.pricing_store(spark, scratch_dir) != before
+
+
 def test_save_load_and_request_path_agree(spark, scratch_dir):
     cars = _cars(spark, noise=True)
     roles = fe.feature_roles(cars)

@@ -132,3 +132,16 @@ def test_feature_domain_flags(spark):
 def test_numeric_text(spark, text, ok):
     df = _requests(spark, [_payload(_with(mileage=text))])
     assert rq.validate_requests(df).first()["record_valid"] is ok
+
+
+def test_only_one_whole_json_document_is_valid(spark):
+    record = json.dumps(GOOD)
+    good = f'{{"input": [{record}]}}'
+    payloads = [
+        f"{good} xx", f"{good}{good}", f"{good}, {good}", f"{good}] xx", f"{good}, 1] xx", "", " ", "null", "[1]", f" {good}\n",
+        f'{{"input": [], "input": [{record}]}}', f'{{"input": [{record[:-1]}, "fuel": "diesel"}}]}}',
+    ]
+    got = {r["request_id"]: r["reason"] for r in rq.rejected_requests(_requests(spark, payloads)).collect()}
+    assert got == {i: "malformed_json" for i in range(7)} | {7: "missing_input", 8: "missing_input"}
+    last = rq.parse_requests(_requests(spark, payloads)).where("request_id = 11").first()
+    assert last["fuel"] == "diesel"
