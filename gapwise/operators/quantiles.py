@@ -4,8 +4,7 @@ Spark's exact ``percentile`` merges every distinct value of a column into one bu
 task, which does not survive a high-cardinality column at scale. Here each quantile is found
 by exact selection of the values at its two neighbouring ranks:
 
-1. Count the present values of every column (one aggregate pass). A column of at most
-   ``direct_limit`` values is bounded already and takes Spark's exact ``percentile``.
+1. Count the present values of every column (one aggregate pass).
 2. While a target rank lies in a window of more than ``direct_limit`` values, narrow the
    window: a bounded ``percentile_approx`` sketch of the window gives values just below and
    above the target, and exact conditional counts confirm that the target lies between them.
@@ -114,29 +113,6 @@ def exact_quantiles(
     return _quantiles_of(_values(df, columns), list(columns), probs, direct_limit, accuracy)
 
 
-def exact_group_quantiles(
-    df: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    direct_limit: int = 100_000,
-    accuracy: int = 10_000,
-    max_groups: int = 1_000,
-) -> dict[str, list[float | None]]:
-    """Exact quantiles of ``value`` within each group of ``group``, a column of few groups.
-
-    The group names reach the driver, so their number is checked first: beyond ``max_groups``
-    this raises, and ``percentile_approx`` grouped by the column is the way to go.
-    """
-    values = df.select(F.col(group).cast("string").alias("column_name"), F.col(value).cast("double").alias("v"))
-    values = values.where(F.col("column_name").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v"))
-    names = values.select("column_name").distinct()
-    if names.limit(max_groups + 1).count() > max_groups:
-        raise ValueError(f"More than {max_groups} groups in {group!r}; use approximate grouped percentiles")
-    groups = [r[0] for r in names.collect()]
-    return _quantiles_of(values, groups, probs, direct_limit, accuracy)
-
-
 def _quantiles_of(
     values: DataFrame, columns: list[str], probs: Sequence[float], direct_limit: int, accuracy: int
 ) -> dict[str, list[float | None]]:
@@ -144,22 +120,11 @@ def _quantiles_of(
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
     n_of = {r["column_name"]: int(r["n"]) for r in counts}
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    # A column of at most ``direct_limit`` values is bounded anyway: Spark's exact percentile,
-    # one group per column, holds no more than that in one task.
-    small = [c for c in columns if 0 < n_of.get(c, 0) <= direct_limit]
-    if small:
-        exact = (
-            values.where(F.col("column_name").isin(*small))
-            .groupBy("column_name")
-            .agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
-            .collect()
-        )
-        out.update({r["column_name"]: [float(x) for x in r["q"]] for r in exact})
     targets: dict[tuple[str, int], _Target] = {}
     plan: dict[str, list[tuple[int, int, float]]] = {}
     for c in columns:
         n = n_of.get(c, 0)
-        if n <= direct_limit:
+        if not n:
             continue
         plan[c] = []
         for p in probs:

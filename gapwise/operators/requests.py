@@ -344,32 +344,22 @@ LATE_ARRIVAL_SECONDS = 3600
 
 
 def request_latency_profile(requests: DataFrame, late_after_seconds: int = LATE_ARRIVAL_SECONDS) -> DataFrame:
-    """Per channel: requests, the share arriving late, and exact arrival-lag percentiles.
+    """Per channel: requests, the share arriving late, and arrival-lag percentiles.
 
-    The lag is received_at - sent_at in seconds. Percentiles are exact (distributed selection,
-    see ``quantiles``). The channel list reaches the driver and the per-channel percentiles
-    are broadcast; ``exact_group_quantiles`` checks that there are at most 1,000 channels.
+    The lag is received_at - sent_at in seconds. Percentiles are values that occur, from one
+    sketch per channel: exact for small channels, else within 0.01% of the rank.
     """
-    from gapwise.operators.quantiles import exact_group_quantiles
-
     lag = ((F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6).alias("lag_sec")
-    lags = requests.select("channel", lag)
-    probs = [0.5, 0.95]
-    quantiles = exact_group_quantiles(lags, "channel", "lag_sec", probs)
-    summary = lags.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(F.col("lag_sec") > late_after_seconds).alias("n_late"),
-        F.max("lag_sec").alias("max_lag_sec"),
-    )
-    rows = [(c, q[0], q[1]) for c, q in quantiles.items()]
-    pct = requests.sparkSession.createDataFrame(rows, "channel string, p50_lag_sec double, p95_lag_sec double")
-    # At most 1,000 rows (checked above) on the broadcast side.
-    return summary.join(F.broadcast(pct), "channel", "left").select(
-        "channel",
-        "n_requests",
-        "n_late",
-        (F.col("n_late") / F.col("n_requests")).alias("late_share"),
-        "p50_lag_sec",
-        "p95_lag_sec",
-        "max_lag_sec",
+    late = F.count_if(F.col("lag_sec") > late_after_seconds)
+    return (
+        requests.select("channel", lag)
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            late.alias("n_late"),
+            (late / F.count(F.lit(1))).alias("late_share"),
+            F.percentile_approx("lag_sec", 0.5).alias("p50_lag_sec"),
+            F.percentile_approx("lag_sec", 0.95).alias("p95_lag_sec"),
+            F.max("lag_sec").alias("max_lag_sec"),
+        )
     )

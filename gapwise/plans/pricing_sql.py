@@ -193,6 +193,6 @@ REQUEST_LATENCY_BY_CHANNEL_SQL = """
 WITH l AS (SELECT channel, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag_sec FROM price_requests)
 SELECT channel, count(*) AS n_requests, count(*) FILTER (WHERE lag_sec > 3600) AS n_late,
        count(*) FILTER (WHERE lag_sec > 3600) / count(*) AS late_share,
-       quantile_cont(lag_sec, 0.5) AS p50_lag_sec, quantile_cont(lag_sec, 0.95) AS p95_lag_sec,
+       quantile_disc(lag_sec, 0.5) AS p50_lag_sec, quantile_disc(lag_sec, 0.95) AS p95_lag_sec,
        max(lag_sec) AS max_lag_sec
 FROM l GROUP BY channel"""

@@ -8,11 +8,12 @@ quotes is one quote. Fields are matched to the target columns by header name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwise.config import spread
+from gapwise.sources.tables import read_landing_folder
 
 # Target columns of a car export after the leading row-number column, matched by header name.
 CAR_EXPORT_COLUMNS = (
@@ -98,29 +99,6 @@ def parse_car_exports(landing: DataFrame) -> DataFrame:
     )
 
 
-def read_car_exports(spark, path: str) -> DataFrame:
-    """Read a folder (or glob) of car CSV exports straight from storage with Spark's CSV source.
-
-    Files split across tasks like any CSV. Every field is read as text, then typed by the same
-    rules as landed exports: missing tokens become null, numbers that do not parse become null,
-    'True'/'False' become booleans. The blank first header (Spark names it ``_c0``) becomes
-    ``row_index``, and ``path`` is the source file.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("nullValue", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    first = raw.columns[0]
-    columns = {c.lstrip("\ufeff"): c for c in raw.columns}
-    missing = F.lit(None).cast("string")
-    return raw.select(
-        F.input_file_name().alias("path"),
-        _typed(F.col(f"`{first}`"), "bigint").alias("row_index"),
-        *[
-            _typed(F.col(f"`{columns[name]}`") if name in columns else missing, kind).alias(name)
-            for name, kind in CAR_EXPORT_COLUMNS
-        ],
-    )
+def read_car_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of car CSV exports by the same rules; each file's own header names its columns."""
+    return parse_car_exports(read_landing_folder(spark, path))

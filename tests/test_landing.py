@@ -217,6 +217,16 @@ def test_csv_folder_reader_matches_landing(spark, small_dir, scratch_dir):
     assert got == want
 
 
+def test_each_file_has_its_own_column_order(spark, scratch_dir):
+    from gapwise.sources.csv_exports import read_car_exports
+
+    for name, text in (("a", ",model_key,mileage\n1,Brisa,10\n"), ("b", ",mileage,fuel,model_key\n2,20,diesel,Istra\n")):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    rows = sorted((r["row_index"], r["model_key"], r["mileage"], r["fuel"]) for r in read_car_exports(spark, scratch_dir).collect())
+    assert rows == [(1, "Brisa", 10, None), (2, "Istra", 20, "diesel")]
+
+
 def test_an_unfinished_marker_is_ignored(spark, scratch_dir):
     target = os.path.join(scratch_dir, "raw")
     os.makedirs(os.path.join(target, "_LANDED-attempt-stale"))  # a marker whose write never committed

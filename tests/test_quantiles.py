@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from gapwise.operators.profiling import approx_distinct_counts
 from gapwise.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -35,10 +36,7 @@ def test_small_cases(spark):
     assert exact_quantiles(empty, ["x"], [0.5]) == {"x": [None]}
 
 
-def test_group_quantiles_and_their_bound(spark):
-    from gapwise.operators.quantiles import exact_group_quantiles
-
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 9.0)], "g string, x double")
-    assert exact_group_quantiles(df, "g", "x", [0.5]) == {"a": [2.0], "b": [5.0]}
-    with pytest.raises(ValueError):
-        exact_group_quantiles(df, "g", "x", [0.5], max_groups=1)
+def test_distinct_counts_skip_nulls(spark):
+    df = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 7) AS few", "CAST(NULL AS string) AS none")
+    found = {r["column_name"]: r["approx_distinct"] for r in approx_distinct_counts(df).collect()}
+    assert found == {"id": 9000, "few": 7, "none": 0}

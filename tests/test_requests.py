@@ -9,11 +9,11 @@ from gapwise.operators import requests as rq
 
 SCHEMA = "request_id bigint, channel string, sent_at timestamp, received_at timestamp, payload string"
 
-# The pricing form's default car (made up for the test, as are all payloads here).
+# A car made up for the tests, as are all payloads here.
 GOOD = {
-    "model_key": "Corvane", "mileage": 140411, "engine_power": 100, "fuel": "diesel", "paint_color": "black",
-    "car_type": "convertible", "private_parking_available": 1, "has_gps": 1, "has_air_conditioning": 0,
-    "automatic_car": 0, "has_connect": 1, "has_speed_regulator": 1, "winter_tires": 1,
+    "model_key": "Corvane", "mileage": 52300, "engine_power": 125, "fuel": "petrol", "paint_color": "green",
+    "car_type": "estate", "private_parking_available": 0, "has_gps": 1, "has_air_conditioning": 1,
+    "automatic_car": 1, "has_connect": 0, "has_speed_regulator": 1, "winter_tires": 0,
 }
 
 
@@ -145,3 +145,11 @@ def test_only_one_whole_json_document_is_valid(spark):
     assert got == {i: "malformed_json" for i in range(7)} | {7: "missing_input", 8: "missing_input"}
     last = rq.parse_requests(_requests(spark, payloads)).where("request_id = 11").first()
     assert last["fuel"] == "diesel"
+
+
+def test_latency_of_many_channels(spark):
+    sent = dt.datetime(2026, 1, 1)
+    rows = [(i, f"c{i % 1001}", sent, sent + dt.timedelta(seconds=i // 1001), "") for i in range(3003)]
+    found = rq.request_latency_profile(spark.createDataFrame(rows, SCHEMA), late_after_seconds=1).collect()
+    assert len(found) == 1001
+    assert {(r["n_requests"], r["n_late"], r["p50_lag_sec"], r["max_lag_sec"]) for r in found} == {(3, 1, 1.0, 2.0)}
