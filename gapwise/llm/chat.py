@@ -9,14 +9,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from gapwise.llm.tokens import tokenizer
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
@@ -63,14 +63,6 @@ def masked_texts(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.
     return [unescape(formatted[starts[a] : ends[b - 1]]) for a, b in zip(edges[::2], edges[1::2])]
 
 
-@lru_cache(maxsize=2)
-def chat_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer file's vocabulary with a token of its own for each marker."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens([TURN, TEXT, END])
-    return tokenizer
-
-
 _FORMATTED = (
     "conv_id long, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>, "
     "loss_mask array<boolean>"
@@ -94,12 +86,11 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataF
             yield from zip(*(column.to_pylist() for column in batch.columns))
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(tokenizer_path)
+        encode = tokenizer(tokenizer_path, (TURN, TEXT, END)).ids_with_offsets
         for conv_id, rows in groupby(turns(batches), key=lambda row: row[0]):
             text, spans = render([(role, said) for _, role, said in rows])
-            tokens = tokenizer.encode(text, add_special_tokens=False)
-            starts, ends = np.array(tokens.offsets, np.int32).reshape(-1, 2).T
-            row = [conv_id, text, tokens.ids, starts, ends, loss_mask(starts, ends, spans)]
+            ids, starts, ends = encode(text)
+            row = [conv_id, text, ids, starts, ends, loss_mask(starts, ends, spans)]
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
     empty = lambda name: F.coalesce(name, F.lit("")).alias(name)

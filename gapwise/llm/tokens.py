@@ -7,6 +7,7 @@ import os
 from array import array
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,23 +17,41 @@ END_OF_TEXT = "<|endoftext|>"
 class Tokenizer:
     """Encodes texts with the vocabulary of a rank file (``token rank`` lines, tokens in base 64).
 
-    A text's END_OF_TEXT strings become that token, whose id follows the ranks.
+    A text's END_OF_TEXT strings become that token, whose id follows the ranks; the ``markers``
+    are tokens of their own after it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, markers: tuple[str, ...] = ()):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._special = {token: len(ranks) + i for i, token in enumerate((END_OF_TEXT, *markers))}
         self._encoding = tiktoken.Encoding(
-            os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+            os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self._special
         )
+        self._bytes = np.zeros(len(ranks) + len(self._special), np.int64)
+        for token, rank in ranks.items():
+            self._bytes[rank] = len(token)
+        for token, rank in self._special.items():
+            self._bytes[rank] = len(token.encode())
 
     def ids(self, text: str) -> array:
-        if END_OF_TEXT in text:
+        if any(token in text for token in self._special):
             return array("I", self._encoding.encode(text, allowed_special="all"))
         return array("I", self._encoding.encode_ordinary(text))
 
+    def ids_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids, and the first and the end character of each; parts of a character cover all of it."""
+        ids = np.frombuffer(self.ids(text), np.uint32).astype(np.int32)
+        ends = np.cumsum(self._bytes[ids])
+        starts = ends - self._bytes[ids]
+        if not text.isascii():
+            begins = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+            before = np.append(0, np.cumsum(begins))
+            starts, ends = before[starts + 1] - 1, before[ends]
+        return ids, starts.astype(np.int32), ends.astype(np.int32)
+
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> Tokenizer:
+def tokenizer(path: str, markers: tuple[str, ...] = ()) -> Tokenizer:
     """One tokenizer for each file and Python process."""
-    return Tokenizer(path)
+    return Tokenizer(path, markers)

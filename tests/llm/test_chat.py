@@ -7,8 +7,9 @@ import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
-from gapwise.llm import chat
+from gapwise.llm import chat, tokens
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR")
 needs_tokenizer = pytest.mark.skipif(not TOKENIZER_DIR, reason="TOKENIZER_DIR names no tokenizer files")
@@ -34,7 +35,7 @@ def test_conversations_and_learned_texts_read_back(spark):
     rows += [(500, 0, "assistant", None, "x"), (501, 1, None, "<|", "x"), (None, 3, "assistant", "no id", "x"),
              (502, 0, "assistant", "same", "x"), (502, 0, "assistant", "same", "x"), (503, 0, "assistant", "long 😀 " * 30_000, "x")]
     conversations = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, formatted string")
-    path = os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json")
+    path = os.path.join(TOKENIZER_DIR, "byte_bpe_50k.tiktoken")
     found = chat.format_conversations(conversations.repartition(5), path).collect()
     expected = {}
     for conv_id, turn, role, text, _ in sorted(rows, key=lambda r: (r[0] or -1, r[1], r[2] or "", r[3] or "")):
@@ -48,3 +49,17 @@ def test_conversations_and_learned_texts_read_back(spark):
     assert digests[502].n_turns == 2 and digests[502].loss_chars == 8
     assert digests[500].loss_chars == 0
     assert chat.format_conversations(conversations.limit(0), path).count() == 0
+
+
+@needs_tokenizer
+def test_offsets_cover_the_characters_of_every_token():
+    markers = (chat.TURN, chat.TEXT, chat.END)
+    encoder = tokens.tokenizer(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.tiktoken"), markers)
+    reference = Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"))
+    reference.add_special_tokens(list(markers))
+    rng = random.Random(10)
+    for text in ["", "😀é", *(_text(rng) for _ in range(300))]:
+        expected = reference.encode(text, add_special_tokens=False)
+        ids, starts, ends = encoder.ids_with_offsets(text)
+        assert ids.tolist() == expected.ids
+        assert list(zip(starts.tolist(), ends.tolist())) == expected.offsets
