@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.llm import hashing
-from gapwise.llm.common import text_bytes, text_or_empty
+from gapwise.llm.common import text_bytes, text_or_empty, written
 from gapwise.llm.hashing import U64, SubstringHashes
 
 PASSAGE = 200
 ANCHOR = 40
 BLOCK_WINDOWS = 16
+KEY = ["id_hash", "text_hash"]
 _PLACE = U64((1 << 24) - 1)
 
 
@@ -123,48 +124,57 @@ def _lists(rows: list[np.ndarray], names: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, names))
 
 
-def _collected(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("key").agg(F.collect_list("run").alias("runs"))
-
-
 def _cut_further(docs: DataFrame, runs: DataFrame, cut: Callable[[bytes, list[int]], np.ndarray], names: list[str]) -> DataFrame:
-    """Cut the given runs of the texts; (key, *names)."""
+    """Cut the given runs of the texts; (*KEY, *names)."""
     kind = ", ".join(f"{name}: bigint" for name in names)
     listed = F.arrow_udf(
         lambda texts, found: _lists([cut(text, run.as_py()) for text, run in zip(text_bytes(texts), found)], names),
         f"array<struct<{kind}>>",
     )
-    return docs.join(_collected(runs), "key").select("key", F.explode(listed("text", "runs")).alias("part")).select("key", "part.*")
+    runs = runs.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
+    return docs.join(runs, KEY).select(*KEY, F.inline(listed("text", "runs")))
+
 
+def _shared(runs: DataFrame, cores: DataFrame) -> DataFrame:
+    """The runs whose core is in ``cores``.
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs whose core occurs more than once."""
-    return runs.join(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "core")
+    ``cores`` is written first: a join of two plain shuffles lets Spark split the rows of a hot core.
+    """
+    return runs.join(written(cores), "core")
 
 
 def _judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The repeated runs, and one run for each content whose core is shared; both (key, run)."""
-    shared = _shared(runs)
-    contents = shared.groupBy("core", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "run")).alias("one"))
-    again = contents.where("n > 1").select("core", "content")
-    return shared.join(again, ["core", "content"]).select("key", "run"), contents.select("one.*")
+    """The repeated runs, and the ones to cut further; both (*KEY, run).
+
+    Where all runs with a core have one content, that settles them. Else one run for each content
+    goes on, to be compared with the others.
+    """
+    runs = written(runs)
+    cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
+    shared = written(_shared(runs, cores.where("n > 1").select("core", F.expr("a <> b").alias("mixed"))))
+    mixed = shared.where("mixed")
+    one = [F.first(name).alias(name) for name in (*KEY, "run")]
+    contents = written(mixed.groupBy("core", "content").agg(F.count("*").alias("n"), *one))
+    again = mixed.join(contents.where("n > 1").select("core", "content"), ["core", "content"])
+    settled = shared.where("NOT mixed").select(*KEY, "run")
+    return settled.union(again.select(*KEY, "run")), contents.select(*KEY, "run")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of repeated windows of each document: (key, run), maybe overlapping.
+    """Runs of repeated windows of each document: (*KEY, run), maybe overlapping.
 
-    ``docs`` is (key, text); rows with one key have one text.
+    ``docs`` is (*KEY, text); rows with one key have one text.
     """
     names = ["run", "core", "content"]
     listed = F.arrow_udf(
         lambda texts: _lists([anchored_runs(text) for text in text_bytes(texts)], names),
         "array<struct<run: bigint, core: bigint, content: bigint>>",
     )
-    anchored = docs.select("key", F.explode(listed("text")).alias("part")).select("key", "part.*")
-    repeated, rest = _judged(anchored)
+    repeated, rest = _judged(docs.select(*KEY, F.inline(listed("text"))))
     repeated_blocks, rest = _judged(_cut_further(docs, rest, block_runs, names))
-    windows = _shared(_cut_further(docs, rest, window_runs, names[:2])).select("key", "run")
-    return repeated.union(repeated_blocks).union(windows)
+    windows = written(_cut_further(docs, rest, window_runs, names[:2]))
+    repeated_windows = _shared(windows, windows.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
+    return repeated.union(repeated_blocks).union(repeated_windows.select(*KEY, "run"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -176,9 +186,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     input. Null texts are empty, and texts shorter than PASSAGE bytes stay whole.
     """
     keyed = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), text_or_empty().alias("text")
+        "doc_id", F.xxhash64("doc_id").alias(KEY[0]), F.xxhash64("text").alias(KEY[1]), text_or_empty().alias("text")
     )
-    runs = _collected(repeated_runs(keyed))
+    runs = repeated_runs(keyed.drop("doc_id")).groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kind = pa.struct([("spans", pa.list_(span)), ("kept", pa.binary())])
 
@@ -190,6 +200,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(rows, kind)
 
     result = F.arrow_udf(cut, "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>")
-    return keyed.join(runs, "key", "left").select(
-        "key.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), result("text", "runs").alias("cut")
+    return keyed.join(runs, KEY, "left").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), result("text", "runs").alias("cut")
     ).select("doc_id", "n_bytes", "cut.*")
