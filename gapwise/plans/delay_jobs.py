@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.config import dataset_folder
 from gapwise.functions.rental_exprs import RAW_DELAY, SCOPE_CONNECT, nan_to_null
-from gapwise.operators import decision, kpis, profiling, rentals, scenarios
+from gapwise.operators import decision, kpis, profiling, rentals, scenarios, turnarounds
 from gapwise.sources.scenario_store import read_scenarios, write_scenarios_csv
-from gapwise.sources.tables import RENTALS, read_table
+from gapwise.sources.tables import RENTALS, TIMES, read_table
 
 
 def _rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +167,13 @@ def buffer_recommendation_by_checkin_value(spark: SparkSession, tables_dir: str)
     """The recommended buffer for each raw check-in value, by the same rule as per scope."""
     segments = scenarios.segment_scenarios(_rentals(spark, tables_dir), "checkin_type")
     return decision.recommend_buffer(segments, group="segment")
+
+
+def next_rental_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late returns that ran into the next rental of the car, and by how long."""
+    return turnarounds.next_rental_conflicts(_rentals(spark, tables_dir))
+
+
+def check_delay_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported delays and gaps against those derived from booked and actual times."""
+    return turnarounds.check_delay_export(_rentals(spark, tables_dir), read_table(spark, tables_dir, TIMES))

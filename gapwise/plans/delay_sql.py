@@ -317,3 +317,39 @@ FROM (SELECT *, row_number() OVER (
         ORDER BY eligible DESC, CASE WHEN NOT eligible THEN score END DESC NULLS LAST, buffer_hours) AS rk
       FROM ranked) WHERE rk = 1"""
 )
+
+NEXT_RENTAL_CONFLICTS_SQL = """
+WITH clean AS (
+  SELECT rental_id, previous_ended_rental_id, state,
+         CASE WHEN NOT isnan(delay_at_checkout_in_minutes) THEN delay_at_checkout_in_minutes END AS d,
+         CASE WHEN NOT isnan(time_delta_with_previous_rental_in_minutes)
+              THEN time_delta_with_previous_rental_in_minutes END AS gap_min
+  FROM rental_delays),
+found AS (
+  SELECT c.*, c.previous_ended_rental_id IN (SELECT rental_id FROM clean) AS previous_found,
+         (SELECT max(p.d) FROM clean p WHERE p.rental_id = c.previous_ended_rental_id) AS previous_delay_min
+  FROM clean c WHERE c.previous_ended_rental_id IS NOT NULL)
+SELECT rental_id, previous_ended_rental_id, state, gap_min, previous_found, previous_delay_min,
+       coalesce(coalesce(previous_delay_min, 0) > gap_min, false) AS is_conflict,
+       CASE WHEN coalesce(previous_delay_min, 0) > gap_min
+            THEN coalesce(previous_delay_min, 0) - gap_min END AS overlap_min
+FROM found"""
+
+DELAY_EXPORT_CHECK_SQL = """
+WITH pairs AS (
+  SELECT r.rental_id,
+         CASE WHEN NOT isnan(r.delay_at_checkout_in_minutes) THEN r.delay_at_checkout_in_minutes END AS sd,
+         (epoch_us(t.returned_at) - epoch_us(t.planned_end_at)) / 6e7 AS dd,
+         CASE WHEN NOT isnan(r.time_delta_with_previous_rental_in_minutes)
+              THEN r.time_delta_with_previous_rental_in_minutes END AS sg,
+         (epoch_us(t.planned_start_at) - epoch_us(p.planned_end_at)) / 6e7 AS dg
+  FROM rental_delays r
+  LEFT JOIN rental_times t ON t.rental_id = r.rental_id
+  LEFT JOIN rental_times p ON p.rental_id = r.previous_ended_rental_id)
+SELECT rental_id, sd AS stored_delay_min, dd AS derived_delay_min,
+       CASE WHEN sd IS NULL AND dd IS NULL THEN NULL WHEN dd IS NULL THEN 'only_stored'
+            WHEN sd IS NULL THEN 'only_derived' WHEN abs(sd - dd) < 1 THEN 'match' ELSE 'differs' END AS delay_check,
+       sg AS stored_gap_min, dg AS derived_gap_min,
+       CASE WHEN sg IS NULL AND dg IS NULL THEN NULL WHEN dg IS NULL THEN 'only_stored'
+            WHEN sg IS NULL THEN 'only_derived' WHEN abs(sg - dg) < 1 THEN 'match' ELSE 'differs' END AS gap_check
+FROM pairs"""

@@ -71,13 +71,21 @@ def _typed(raw: Column, kind: str) -> Column:
     return value
 
 
+def _lines_of(content: str) -> Column:
+    """The lines of a file; invalid UTF-8 sequences become U+FFFD and a leading BOM goes."""
+    text = F.regexp_replace(F.expr(f"make_valid_utf8(CAST({content} AS STRING))"), "^\ufeff", "")
+    return F.split(text, "\r?\n")
+
+
+def header_names(content: str = "content") -> Column:
+    """The column names in the first line of a CSV file's bytes."""
+    return _fields(_lines_of(content)[0])
+
+
 def parse_car_exports(landing: DataFrame) -> DataFrame:
     """One row per non-empty data line of every '.csv' file of a landing table."""
     files = spread(landing.where(F.col("path").endswith(".csv")).select("path", "content"), "path")
-    # Bytes to text without failing: invalid UTF-8 sequences become U+FFFD.
-    decoded = F.when(F.col("path").endswith(".csv"), F.expr("make_valid_utf8(CAST(content AS STRING))"))
-    text = F.regexp_replace(decoded, "^\ufeff", "")
-    lines = F.split(text, "\r?\n")
+    lines = F.when(F.col("path").endswith(".csv"), _lines_of("content"))
     staged = files.select(
         "path",
         lines[0].alias("_header"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.config import path_exists
 from gapwise.sources.csv_exports import RAW_CAR_SCHEMA, parse_car_exports
-from gapwise.sources.workbooks import RAW_RENTAL_SCHEMA, decode_workbooks
+from gapwise.sources.workbooks import JUDGED_RENTAL_SCHEMA, landed_rows, read_workbooks, rejected_files
 
 # Prefix of the marker folder written, last, for a committed attempt.
 MARKER = "_LANDED-"
@@ -57,9 +57,17 @@ def land_once(spark: SparkSession, target: str, build: Callable[[], DataFrame],
 
 
 def land_delay_workbooks(landing: DataFrame, target: str) -> DataFrame:
-    """Raw rental table from every workbook of the landing table, landed once."""
-    spark = landing.sparkSession
-    return land_once(spark, target, lambda: decode_workbooks(landing), RAW_RENTAL_SCHEMA)
+    """Raw rental table from every readable workbook of the landing table, landed once."""
+    return landed_rows(_judged_workbooks(landing, target))
+
+
+def rejected_workbooks(landing: DataFrame, target: str) -> DataFrame:
+    """(path, reason) of the workbooks that the same landing could not read."""
+    return rejected_files(_judged_workbooks(landing, target))
+
+
+def _judged_workbooks(landing: DataFrame, target: str) -> DataFrame:
+    return land_once(landing.sparkSession, target, lambda: read_workbooks(landing), JUDGED_RENTAL_SCHEMA)
 
 
 def land_pricing_csv(landing: DataFrame, target: str) -> DataFrame:

@@ -8,6 +8,8 @@ RENTALS = "rental_delays"
 CARS = "car_prices"
 REQUESTS = "price_requests"
 LANDING = "landing_files"
+PARTNERS = "partner_files"
+TIMES = "rental_times"
 
 
 def table_path(tables_dir: str, name: str) -> str:

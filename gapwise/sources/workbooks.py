@@ -12,7 +12,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -41,6 +42,15 @@ RAW_RENTAL_SCHEMA = T.StructType(
     ]
 )
 
+# Decoded rows, or for a file that is set aside one row with only its path and the reason.
+JUDGED_RENTAL_SCHEMA = T.StructType(
+    [RAW_RENTAL_SCHEMA["path"], T.StructField("row_number", T.LongType())]
+    + RAW_RENTAL_SCHEMA.fields[2:]
+    + [T.StructField("reason", T.StringType())]
+)
+UNREADABLE = "unreadable"
+MISSING_COLUMN = "missing_column"
+
 _MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -128,7 +138,11 @@ def _typed(value, kind: str):
         return None
 
 
-def _sheet_rows(path: str, content: bytes) -> Iterator[tuple]:
+class MissingColumn(ValueError):
+    """A sheet's header lacks a required column."""
+
+
+def _sheet_rows(path: str, content: bytes, required: Iterable[str] = ()) -> Iterator[tuple]:
     """(path, row_number, *columns) for every row after the header of the first sheet."""
     book = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(book)
@@ -151,6 +165,8 @@ def _sheet_rows(path: str, content: bytes) -> Iterator[tuple]:
                 names = {idx: (v[1] if isinstance(v, tuple) else str(v)) for idx, v in cells.items() if v is not None}
                 wanted = {name: j for j, (name, _) in enumerate(SHEET_COLUMNS)}
                 positions = {idx: wanted[name] for idx, name in names.items() if name in wanted}
+                if not set(required) <= set(names.values()):
+                    raise MissingColumn(path)
                 continue
             values = [None] * len(SHEET_COLUMNS)
             for idx, value in cells.items():
@@ -158,6 +174,8 @@ def _sheet_rows(path: str, content: bytes) -> Iterator[tuple]:
                 if j is not None:
                     values[j] = _typed(value, SHEET_COLUMNS[j][1])
             yield (path, row_no - header_row, *values)
+    if header_row is None and required:
+        raise MissingColumn(path)
 
 
 def _arrow_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -165,31 +183,53 @@ def _arrow_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(columns, schema)], schema=schema)
 
 
-def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    schema = to_arrow_schema(RAW_RENTAL_SCHEMA)
-    pending: list[tuple] = []
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            for row in _sheet_rows(path, content):
-                pending.append(row)
-                if len(pending) >= _BATCH_ROWS:
-                    yield _arrow_batch(pending, schema)
-                    pending = []
-    if pending:
-        yield _arrow_batch(pending, schema)
+def _file_batches(path: str, content: bytes, required: Iterable[str], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """All rows of one workbook, or one row with the reason why it is set aside."""
+    rows = _sheet_rows(path, content or b"", required)
+    batches = []
+    try:
+        while part := [(*row, None) for row in islice(rows, _BATCH_ROWS)]:
+            batches.append(_arrow_batch(part, schema))
+    except Exception as error:  # whatever is wrong with one file, the others still land
+        reason = MISSING_COLUMN if isinstance(error, MissingColumn) else UNREADABLE
+        return [_arrow_batch([(path, *[None] * (len(schema) - 2), reason)], schema)]
+    return batches
 
 
-def decode_workbooks(landing: DataFrame, parallel: bool = True) -> DataFrame:
+def read_workbooks(landing: DataFrame, required: Iterable[str] = (), parallel: bool = True) -> DataFrame:
     """Rows of every '.xlsx' file of a landing table (path, modification_time, length, content).
 
-    With ``parallel``, a landing table read as fewer partitions than there are cores is
+    A file that cannot be read, or whose header lacks one of the ``required`` columns, gives a
+    single row with its path and a ``reason``; ``reason`` is null in all other rows. With
+    ``parallel``, a landing table read as fewer partitions than there are cores is
     hash-partitioned by path first, so that workbooks decode side by side.
     """
+    required = tuple(required)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        schema = to_arrow_schema(JUDGED_RENTAL_SCHEMA)
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                yield from _file_batches(path.as_py(), content.as_py(), required, schema)
+
     files = landing.where(F.col("path").endswith(".xlsx")).select("path", "content")
     if parallel:
         files = spread(files, "path")
-    return files.mapInArrow(_decode_partition, RAW_RENTAL_SCHEMA)
+    return files.mapInArrow(decoded, JUDGED_RENTAL_SCHEMA)
+
+
+def landed_rows(judged: DataFrame) -> DataFrame:
+    """The rental rows of the files that could be read."""
+    return judged.where("reason IS NULL").select(RAW_RENTAL_SCHEMA.names)
+
+
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """(path, reason) of the files set aside."""
+    return judged.where("reason IS NOT NULL").select("path", "reason")
+
+
+def decode_workbooks(landing: DataFrame, parallel: bool = True) -> DataFrame:
+    """The rows of every readable workbook of a landing table; broken files are left out."""
+    return landed_rows(read_workbooks(landing, parallel=parallel))

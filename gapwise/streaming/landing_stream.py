@@ -5,7 +5,8 @@ The source is a stream of landing rows (path, modification_time, length, content
 from Parquet files of such rows or straight from a folder through the ``binaryFile`` source.
 Each micro-batch is decoded with the batch landing code and written to its own
 ``batch_id=N`` folder with overwrite, so the checkpoint plus the idempotent write give
-exactly-once results across restarts.
+exactly-once results across restarts. Workbooks that cannot be read are listed with a reason
+beside the rental table, under its path plus ``_rejected``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.sources.csv_exports import parse_car_exports
-from gapwise.sources.workbooks import decode_workbooks
+from gapwise.sources.workbooks import landed_rows, read_workbooks, rejected_files
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, max_files: int = 100) -> DataFrame:
@@ -38,7 +39,10 @@ def start_landing_ingest(
 ) -> StreamingQuery:
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        decode_workbooks(files).write.mode("overwrite").parquet(f"{rentals_path}/batch_id={batch_id}")
+        judged = read_workbooks(files).persist()
+        landed_rows(judged).write.mode("overwrite").parquet(f"{rentals_path}/batch_id={batch_id}")
+        rejected_files(judged).write.mode("overwrite").parquet(f"{rentals_path}_rejected/batch_id={batch_id}")
+        judged.unpersist()
         parse_car_exports(files).write.mode("overwrite").parquet(f"{cars_path}/batch_id={batch_id}")
         files.unpersist()
 
