@@ -68,15 +68,18 @@ def text_statistics(text: bytes) -> dict[str, int]:
 
 
 def ngram_counts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Count the n-grams of all documents: (bucket, corpus, trusted).
+    """Count the n-grams of all distinct texts: (bucket, corpus, trusted).
 
-    ``trusted_ids`` has one column of document ids, which may repeat. They should be drawn from the
-    good documents with their copies: a text with many copies in the corpus but none among the
-    trusted documents counts as untrusted. Each task sums its rows before anything is shuffled.
+    ``trusted_ids`` has one column of document ids, which may repeat. Each distinct text counts
+    once, and it is trusted if any document with it is; so copies of a text do not make its
+    n-grams look untrusted. Each task sums its rows before anything is shuffled.
     """
-    trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
-    rows = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
-        text_or_empty().alias("text"), F.coalesce("trusted", F.lit(False)).alias("trusted")
+    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("key", F.unhex(F.sha2("text", 256)))
+    trusted = texts.select("doc_id", "key").join(trusted_ids.toDF("doc_id"), "doc_id", "left_semi").select("key").distinct()
+    rows = (
+        texts.groupBy("key").agg(F.first("text").alias("text"))
+        .join(trusted.withColumn("trusted", F.lit(True)), "key", "left")
+        .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

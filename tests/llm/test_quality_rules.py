@@ -58,3 +58,20 @@ def test_text_unlike_the_trusted_side_is_rejected(spark):
         assert found[i].base_failed and not found[i].kept
     assert not qr.log_ratios(qr.ngram_counts(docs, trusted.limit(0))).any()
     assert not qr.log_ratios(qr.ngram_counts(docs.limit(0), trusted)).any()
+
+
+def test_copies_of_a_clean_text_do_not_make_it_untrusted(spark):
+    """Made-up texts: one clean text without a trusted copy makes up a third of the corpus."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(3, 9))) for _ in range(3000)]
+    clean = lambda: " ".join(rng.choices(words, k=100))
+    copied, trusted_copy = clean(), clean()
+    rows = [(i, clean()) for i in range(1000)] + [(i, copied) for i in range(1000, 1500)] + [(i, trusted_copy) for i in range(2000, 2010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    trusted = spark.createDataFrame([(i,) for i in range(0, 1000, 2)] + [(2003,)], "id long")
+    counts = qr.ngram_counts(docs, trusted)
+    once = lambda texts: sum(len(t) - 3 for t in set(texts))
+    good = [t for i, t in rows if i == 2003 or i < 1000 and i % 2 == 0]
+    assert tuple(counts.groupBy().sum("corpus", "trusted").first()) == (once(t for _, t in rows), once(good))
+    verdict = qr.quality_verdict("text", qr.log_ratios(counts))
+    assert docs.where(~verdict["kept"]).count() == 0
