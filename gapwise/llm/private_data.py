@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers in their strict forms are always
 found. Two broad patterns also propose anything that looks like a long number or an address.
 Gradient-boosted trees score these by format and context, and those above a calibrated threshold
-are added. The trees learn from the corpus itself: a candidate is a positive example if it
-overlaps a strict match, and what makes the form strict (a plus sign, a valid check digit) is not
-among the features. Everything runs as DataFrame expressions; the trees are one as well.
+are added. The trees learn from the corpus itself: positive examples are its strict matches,
+rewritten in looser forms, and negative ones are candidates known to be something else, such as
+digits inside a hexadecimal key. Other candidates are what the trees are to judge, so they are no
+examples. Everything runs as DataFrame expressions; the trees are one as well.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ LOOSE_PATTERNS = {
     "address": _NAME + r"(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)*+",
 }
 CONTEXT = 12
-# The trees learn from the candidates in at most this many documents.
+# The trees learn from the examples in at most this many documents.
 MOST_DOCUMENTS = 4000
 TREES, DEPTH = 10, 3
 LEAST_PRECISION = 0.95
+_DOTTED_HOST = r"(?:@|[(\[]at[)\]] ?)[A-Za-z0-9-]+(?:\.| ?[(\[]dot[)\]])"
+_DATE = r"^(?:(?:19|20)[0-9]{2}([.-])[01][0-9]\1[0-3][0-9]|[0-3]?[0-9]([.-])[01]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -117,9 +120,8 @@ def _candidates(df: DataFrame) -> DataFrame:
 
 
 def _features(s: Column) -> dict[str, Column]:
-    """Numbers about a candidate's format and context."""
+    """Numbers about a candidate's format and context, without what `_is_other` goes by in the context."""
     value, near = s["value"], F.concat(s["before"], s["after"])
-    flag = lambda condition: condition.cast("double")
     return {
         "length": F.length(value).cast("double"),
         "digits": _count(value, "0-9").cast("double"),
@@ -128,9 +130,7 @@ def _features(s: Column) -> dict[str, Column]:
         "spaces": _count(value, " ").cast("double"),
         "dashes": _count(value, "-").cast("double"),
         "brackets": _count(value, "()").cast("double"),
-        "free_before": flag(s["before"].rlike(r"(?:^|[\s+(])$")),
-        "free_after": flag(s["after"].rlike(r"^(?:$|[^A-Za-z0-9])")),
-        "digits_near": _count(near, "0-9").cast("double"),
+        "has_host": value.rlike(_DOTTED_HOST).cast("double"),
         "capitals_near": _count(near, "A-Z").cast("double"),
     }
 
@@ -139,31 +139,87 @@ def _overlaps_strict(s: Column) -> Column:
     return F.exists("strict", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
 
 
+def _is_other(s: Column) -> Column:
+    """Whether a candidate that overlaps no strict match is known to be no personal data.
+
+    That is a number inside a hexadecimal key, a date, a decimal fraction, a run of more digits than
+    a phone number has (a valid card number would be strict), or a name at something without a dot.
+    """
+    value = s["value"]
+    around = F.concat(F.regexp_extract(s["before"], "[0-9A-Za-z_]*$", 0), F.regexp_extract(s["after"], "^[0-9A-Za-z_]*", 0))
+    number = (
+        around.rlike("^[0-9A-Fa-f]*[A-Fa-f][0-9A-Fa-f]*$") | value.rlike(_DATE) | value.rlike(r"^(?:[0-9]\.[0-9]+|[0-9]{16,})$")
+    )
+    return F.when(value.rlike("[A-Za-z]"), ~value.rlike(_DOTTED_HOST)).otherwise(number)
+
+
+def _loosely_written(kind: str, value: Column) -> list[Column]:
+    """A strict e-mail address, phone number or card number in forms that only the loose patterns find."""
+    if kind == "email":
+        name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+        return [
+            F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+            for at, dot in ((" (at) ", " (dot) "), ("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", "."), ("@", " (dot) "))
+        ]
+    if kind == "phone":
+        # Without the plus sign, and without the country code where it stands apart.
+        national = F.regexp_replace(value, r"^\+(?:[0-9]{1,3}(?:[ .-]+|(?=\()))?", "")
+        plain = F.regexp_replace(national, "[()]", " ")
+        return [F.substring(value, 2, 1000), national] + [F.regexp_replace(F.trim(plain), "[ .-]+", sep) for sep in (" ", "-", ".")]
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    groups = [F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", f"$1{sep}") for sep in (".", "  ")]
+    return [*groups, F.concat(value, F.lit(" "), value)]
+
+
+def _example(sort: str, label: float, weight: float, s: Column) -> Column:
+    fields = {"sort": F.lit(sort), "label": F.lit(label), "weight": F.lit(weight), "s": s}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _rewritten(kind: str, s: Column) -> Column:
+    """Positive examples from a strict match; they share a weight of 1."""
+    forms = _loosely_written(kind, s["value"])
+    return F.array(*(_example(kind, 1.0, 1 / len(forms), s.withField("value", form)) for form in forms))
+
+
+def _examples(docs: DataFrame) -> DataFrame:
+    """The examples in all documents: held_out, sort, label, weight and the features.
+
+    A quarter of the texts is held out. Equal examples are one row with the sum of their weights.
+    """
+    positive = [F.flatten(F.transform(kind, partial(_rewritten, kind))) for kind in ("email", "card", "phone")]
+    negative = [
+        F.transform(F.filter(name, lambda s: ~_overlaps_strict(s) & _is_other(s)), partial(_example, name, 0.0, 1.0))
+        for name in LOOSE_PATTERNS
+    ]
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    features = [value.alias(name) for name, value in _features(F.col("x.s")).items()]
+    return (
+        _candidates(docs.select(text_or_empty().alias("text")))
+        .select(held_out.alias("held_out"), F.explode(F.concat(*positive, *negative)).alias("x"))
+        .select("held_out", "x.sort", "x.label", "x.weight", *features)
+        .groupBy("held_out", "sort", "label", *_feature_names())
+        .agg(F.round(F.sum("weight"), 6).alias("weight"))
+    )
+
+
 def learn_detector(docs: DataFrame, most: int = MOST_DOCUMENTS) -> Detector:
-    """Fit the trees on the candidates in at most ``most`` documents, the same on every run.
+    """Fit the trees on the examples in at most ``most`` documents, the same on every run.
 
-    A quarter of these documents sets the threshold: the lowest score above which at least
-    LEAST_PRECISION of the candidates are strict matches. Without candidates of both sorts there
-    is nothing to learn, and the detector adds no spans.
+    A quarter of these sets the threshold: the lowest score above which at least LEAST_PRECISION of
+    the examples are positive. Without examples of both labels there is nothing to learn, and the
+    detector adds no spans.
     """
     chosen = sampled_keys(docs.select("doc_id").where("doc_id IS NOT NULL"), most)
-    sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    found = _candidates(sample).select("doc_id", "strict", F.explode("loose").alias("s"))
-    rows = stored(
-        found.select(
-            (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held_out"),
-            _overlaps_strict(F.col("s")).cast("double").alias("label"),
-            *(value.alias(name) for name, value in _features(F.col("s")).items()),
-        ).coalesce(4)
-    )
+    names = _feature_names()
+    rows = stored(_examples(docs.join(F.broadcast(chosen), "doc_id")).repartition(1).sortWithinPartitions("sort", "held_out", *names))
     if rows.where("NOT held_out").select("label").distinct().count() < 2:
         return Detector(None, 1.0)
-    names = rows.columns[2:]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, labelCol="label").fit(vectors.where("NOT held_out"))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, labelCol="label", weightCol="weight").fit(vectors.where("NOT held_out"))
     score = tree_score(trees, {name: F.col(name) for name in names})
-    by_score = rows.where("held_out").groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
-    threshold, right, n = 1.0, 0.0, 0
+    by_score = rows.where("held_out").groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+    threshold, right, n = 1.0, 0.0, 0.0
     for value, right_here, n_here in sorted(by_score.collect(), reverse=True):
         right, n = right + right_here, n + n_here
         if right >= LEAST_PRECISION * n:
@@ -187,11 +243,14 @@ def tree_score(model: GBTClassificationModel, features: dict[str, Column]) -> Co
 
 
 def _added(detector: Detector) -> Column:
-    """Loose spans that no strict one overlaps and that the trees select, as (kind, start, end)."""
+    """Loose spans that the trees select, as (kind, start, end).
+
+    Those that overlap a strict one or are known to be something else are left out.
+    """
     if detector.trees is None:
         return F.array().cast("array<struct<kind: int, start: int, end: int>>")
     described = F.transform(
-        F.filter("loose", lambda s: ~_overlaps_strict(s)),
+        F.filter("loose", lambda s: ~_overlaps_strict(s) & ~_is_other(s)),
         lambda s: F.struct(s.alias("s"), F.struct(*(v.alias(k) for k, v in _features(s).items())).alias("f")),
     )
     names = _feature_names()
@@ -209,8 +268,8 @@ def _likely_kind(x: Column) -> Column:
     order = {kind: F.lit(i) for i, kind in enumerate(KINDS)}
     return (
         F.when(x["f"]["letters"] > 0, order["email"])
-        .when(x["s"]["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), order["ip"])
         .when(x["f"]["digits"] >= 13, order["card"])
+        .when(x["s"]["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), order["ip"])
         .otherwise(order["phone"])
     )
 

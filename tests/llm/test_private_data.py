@@ -80,3 +80,30 @@ def test_redaction_keeps_other_columns_and_merges_overlaps(spark):
              (5, "+[card] é", "n"), (5, "plain", "n")], docs.schema).collect(), key=str)
     empty = docs.limit(0)
     assert private_data.redact(empty, private_data.learn_detector(empty)).count() == 0
+
+
+def _added(docs, detector):
+    found = private_data.find_private_data(docs, detector).select("row.doc_id", (F.size("spans") - F.size("strict")).alias("added"))
+    return {r.doc_id for r in found.collect() if r.added}
+
+
+def _mixed_forms(rng, n):
+    """Made-up texts by form: strict and loose phone numbers and addresses, and hexadecimal keys."""
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    name = lambda: "".join(rng.choices("abcdefghij", k=rng.randrange(4, 9)))
+    forms = {
+        "strict phone": lambda: f"please call +{digits(2)} ({digits(3)}) {digits(3)}-{digits(4)} now",
+        "loose phone": lambda: f"please call (0{digits(2)}) {digits(3)}-{digits(4)} now",
+        "strict email": lambda: f"write to {name()}@{name()}.org today",
+        "loose email": lambda: f"write to {name()} (at) {name()} (dot) org today",
+        "key": lambda: f'key = "ab{digits(9)}cd{digits(8)}f"',
+    }
+    return {form: [make() for _ in range(n)] for form, make in forms.items()}
+
+
+def test_loose_forms_are_added_when_as_common_as_strict_ones(spark):
+    texts = _mixed_forms(random.Random(5), 150)
+    rows = [(1000 * i + j, t) for i, form in enumerate(texts.values()) for j, t in enumerate(form)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    loose = {i for i, _ in rows if i // 1000 in (1, 3)}
+    assert _added(docs, private_data.learn_detector(docs)) == loose
