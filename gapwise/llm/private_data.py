@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.llm.common import sampled_keys, stored, text_or_empty
+from gapwise.llm.common import stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 # At the start of a run of its first characters, or right after the match before.
@@ -36,8 +36,8 @@ LOOSE_PATTERNS = {
     "address": _NAME + r"(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)*+",
 }
 CONTEXT = 12
-# The trees learn from the examples in at most this many documents.
-MOST_DOCUMENTS = 4000
+# The trees learn from about this many examples of each sort.
+MOST_EXAMPLES = 4000
 TREES, DEPTH = 10, 3
 LEAST_PRECISION = 0.95
 _DOTTED_HOST = r"(?:@|[(\[]at[)\]] ?)[A-Za-z0-9-]+(?:\.| ?[(\[]dot[)\]])"
@@ -203,22 +203,33 @@ def _examples(docs: DataFrame) -> DataFrame:
     )
 
 
-def learn_detector(docs: DataFrame, most: int = MOST_DOCUMENTS) -> Detector:
-    """Fit the trees on the examples in at most ``most`` documents, the same on every run.
+def learn_detector(docs: DataFrame, most: int = MOST_EXAMPLES) -> Detector:
+    """Fit the trees on about ``most`` examples of each sort, the same on every run.
 
-    A quarter of these sets the threshold: the lowest score above which at least LEAST_PRECISION of
-    the examples are positive. Without examples of both labels there is nothing to learn, and the
-    detector adds no spans.
+    The examples come from all documents, however few have any. The held-out ones set the
+    threshold: the lowest score above which at least LEAST_PRECISION of them are positive. If there
+    are too few to hold any out, all serve for both. Without examples of both labels there is
+    nothing to learn, and the detector adds no spans.
     """
-    chosen = sampled_keys(docs.select("doc_id").where("doc_id IS NOT NULL"), most)
     names = _feature_names()
-    rows = stored(_examples(docs.join(F.broadcast(chosen), "doc_id")).repartition(1).sortWithinPartitions("sort", "held_out", *names))
-    if rows.where("NOT held_out").select("label").distinct().count() < 2:
+    rows = stored(_examples(docs))
+    sorts = rows.groupBy("held_out", "sort", "label").count().collect()
+    if len({r["label"] for r in sorts}) < 2:
         return Detector(None, 1.0)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, labelCol="label", weightCol="weight").fit(vectors.where("NOT held_out"))
-    score = tree_score(trees, {name: F.col(name) for name in names})
-    by_score = rows.where("held_out").groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+    apart = len({(r["held_out"], r["label"]) for r in sorts}) == 4
+    fitting, judging = (rows.where("NOT held_out"), rows.where("held_out")) if apart else (rows, rows)
+    sizes = {}
+    for r in sorts:
+        if not (apart and r["held_out"]):
+            sizes[r["sort"]] = sizes.get(r["sort"], 0) + r["count"]
+    share = F.coalesce(*(F.when(F.col("sort") == sort, F.lit(min(1.0, most / n))) for sort, n in sizes.items()))
+    place = F.pmod(F.xxhash64(*names), F.lit(1 << 30)) / (1 << 30)
+    sample = stored(fitting.where(place < share).repartition(1).sortWithinPartitions("sort", "held_out", *names))
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, labelCol="label", weightCol="weight").fit(vectors)
+    # Scores are rounded down, which bounds how many reach the driver.
+    score = F.floor(tree_score(trees, {name: F.col(name) for name in names}) * 1000) / 1000
+    by_score = judging.groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
     threshold, right, n = 1.0, 0.0, 0.0
     for value, right_here, n_here in sorted(by_score.collect(), reverse=True):
         right, n = right + right_here, n + n_here

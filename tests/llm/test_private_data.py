@@ -107,3 +107,11 @@ def test_loose_forms_are_added_when_as_common_as_strict_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     loose = {i for i, _ in rows if i // 1000 in (1, 3)}
     assert _added(docs, private_data.learn_detector(docs)) == loose
+
+
+def test_rare_personal_data_is_learned_from_all_documents(spark):
+    texts = _mixed_forms(random.Random(6), 4)
+    rows = [(1000 * i + j, t) for i, form in enumerate(texts.values()) for j, t in enumerate(form)]
+    plain = spark.range(10_000, 70_000).selectExpr("id AS doc_id", "concat('nothing to see in text ', id % 1000) AS text")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").union(plain)
+    assert _added(docs, private_data.learn_detector(docs)) == {i for i, _ in rows if i // 1000 in (1, 3)}
