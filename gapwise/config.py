@@ -99,7 +99,8 @@ def spread(df, *keys: str):
 
     An input read as fewer partitions than the session has cores (a small file, one row group)
     is repartitioned - by ``keys`` when given, else round-robin. Larger inputs keep the
-    partitioning of their scan, so at scale this adds no shuffle.
+    partitioning of their scan, so at scale this adds no shuffle. For table scans only: behind a
+    shuffle, asking for the number of partitions can run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -52,9 +52,10 @@ def linear_estimator() -> Estimator:
 
 
 # Candidate thresholds per numeric feature.
-MAX_BINS = 256
-# Training rows are always dealt into this many partitions.
-TRAINING_PARTITIONS = 32
+MAX_BINS = 32
+# Training rows are always dealt into this many partitions. Every partition sends statistics of
+# every open tree node to be merged, so few partitions train deep trees fastest while the rows fit.
+TRAINING_PARTITIONS = 4
 
 
 def forest_estimator(num_trees: int = 200, max_depth: int = MAX_TREE_DEPTH, seed: int = 42) -> Estimator:
@@ -72,7 +73,7 @@ def forest_estimator(num_trees: int = 200, max_depth: int = MAX_TREE_DEPTH, seed
         seed=seed,
         cacheNodeIds=True,
         maxBins=MAX_BINS,
-        maxMemoryInMB=512,
+        maxMemoryInMB=1024,
     )
 
 
@@ -120,13 +121,16 @@ def fit_price_model(train: DataFrame, roles: FeatureRoles, estimator: Estimator,
     A linear estimator reading ``LINEAR_DESIGN`` gets a slicing stage that removes one
     reference slot per one-hot block (see ``reference_slot_slicer``).
     """
-    fills = learn_fill_values(train, roles)
+    rows = dealt_for_training(train).persist()
+    fills = learn_fill_values(rows, roles)
     extra = []
     if estimator.hasParam("featuresCol") and estimator.getOrDefault("featuresCol") == LINEAR_DESIGN:
-        sizes = vocabulary_sizes(train, roles, fills)
+        sizes = vocabulary_sizes(rows, roles, fills)
         extra.append(reference_slot_slicer(roles, fills, sizes, LINEAR_DESIGN))
     pipeline = price_pipeline(roles, fills, estimator, extra)
-    return FittedModel(name, pipeline.fit(dealt_for_training(train)), fills)
+    model = pipeline.fit(rows)
+    rows.unpersist()
+    return FittedModel(name, model, fills)
 
 
 def test_predictions(fitted: FittedModel, test: DataFrame, key: str = KEY) -> DataFrame:
@@ -175,8 +179,6 @@ def save_model(fitted: FittedModel, roles: FeatureRoles, path: str, feature_colu
     return table
 
 
-
-
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict | None]:
     """Load a bundle (pipeline plus manifest) or a bare pipeline. Raises when nothing is stored."""
     manifest = None
@@ -206,8 +208,6 @@ def probe_models(spark: SparkSession, locations: list[str]) -> DataFrame:
     )
 
 
-
-
 __all__ = [
     "FOREST",
     "LINEAR",

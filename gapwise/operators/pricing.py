@@ -8,7 +8,9 @@ plots, reports - read them instead of training again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +31,12 @@ class PricingStore:
     def profile(self) -> str:
         return f"{self.root}/profile"
 
-    @property
-    def comparison(self) -> str:
-        return f"{self.root}/comparison"
-
     def test_predictions(self, model_name: str) -> str:
         return f"{self.root}/test_predictions/{model_name}"
 
+    def test_metrics(self, model_name: str) -> str:
+        return f"{self.root}/test_metrics/{model_name}"
+
     @property
     def bundle(self) -> str:
         return f"{self.root}/price_model"
@@ -45,6 +46,11 @@ class PricingStore:
         return f"{self.root}/_COMPLETE"
 
 
+def candidate_models(num_trees: int = 200, max_depth: int = mo.MAX_TREE_DEPTH) -> dict[str, Estimator]:
+    """The models to compare; the first listed wins a tie."""
+    return {mo.LINEAR: mo.linear_estimator(), mo.FOREST: mo.forest_estimator(num_trees, max_depth)}
+
+
 def profile_cars(cars: DataFrame, store: PricingStore) -> None:
     """Shape, summary statistics and missing ratios of the raw car table, stored as Parquet."""
     profiling.table_profile([("car_prices", cars)]).write.mode("overwrite").parquet(f"{store.profile}/shape")
@@ -52,7 +58,7 @@ def profile_cars(cars: DataFrame, store: PricingStore) -> None:
     profiling.missing_ratio(cars).write.mode("overwrite").parquet(f"{store.profile}/missing")
 
 
-def evaluate_model(cars: DataFrame, name: str, estimator) -> tuple[DataFrame, mo.FittedModel, DataFrame]:
+def evaluate_model(cars: DataFrame, name: str, estimator: Estimator) -> tuple[DataFrame, mo.FittedModel, DataFrame]:
     """Fit ``estimator`` on the training rows and score the test rows.
 
     Returns (metrics row, fitted model, test predictions). Rows with a null target are left
@@ -65,59 +71,58 @@ def evaluate_model(cars: DataFrame, name: str, estimator) -> tuple[DataFrame, mo
     return mo.evaluate(fitted, train.count(), preds), fitted, preds
 
 
+def store_test(cars: DataFrame, store: PricingStore, name: str, estimator: Estimator) -> None:
+    """Fit one model on the training rows and store its test predictions, then their metrics."""
+    spark = cars.sparkSession
+    train, test = fe.split_rows(fe.labelled_rows(cars))
+    fitted = mo.fit_price_model(train, fe.feature_roles(cars), estimator, name)
+    mo.test_predictions(fitted, test).write.mode("overwrite").parquet(store.test_predictions(name))
+    stored = spark.read.parquet(store.test_predictions(name))
+    mo.evaluate(fitted, train.count(), stored).write.mode("overwrite").parquet(store.test_metrics(name))
+
+
+def is_tested(spark: SparkSession, store: PricingStore, name: str) -> bool:
+    return path_exists(spark, f"{store.test_metrics(name)}/_SUCCESS")
+
+
+def store_winner(cars: DataFrame, store: PricingStore, estimators: dict[str, Estimator]) -> None:
+    """Refit the model with the best stored test on all labelled rows and store it."""
+    spark = cars.sparkSession
+    roles = fe.feature_roles(cars)
+    name = chosen_model_name(spark, store)
+    refit = mo.fit_price_model(fe.labelled_rows(cars), roles, estimators[name].copy(), name)
+    mo.save_model(refit, roles, store.bundle, [c for c in cars.columns if c in roles.columns])
+    spark.createDataFrame([(name,)], "model string").write.mode("overwrite").parquet(store.done_marker)
+
+
 def train_price_models(
     cars: DataFrame,
     store: PricingStore,
     num_trees: int = 200,
     max_depth: int = mo.MAX_TREE_DEPTH,
 ) -> DataFrame:
-    """Run the whole job and return the stored comparison: model, n_train, n_test, mae, rmse,
+    """Run the whole job and return the comparison: position, model, n_train, n_test, mae, rmse,
     r2, chosen."""
-    spark = cars.sparkSession
     fe.require_target(cars)
-    roles = fe.feature_roles(cars)
     profile_cars(cars, store)
-
-    labelled = fe.labelled_rows(cars)
-    train, test = fe.split_rows(labelled)
-    train = train.persist()
-    test = test.persist()
-    n_train = train.count()
-
-    candidates = [
-        (1, mo.LINEAR, mo.linear_estimator()),
-        (2, mo.FOREST, mo.forest_estimator(num_trees, max_depth)),
-    ]
-    rows = []
-    for position, name, estimator in candidates:
-        fitted = mo.fit_price_model(train, roles, estimator, name)
-        mo.test_predictions(fitted, test).write.mode("overwrite").parquet(store.test_predictions(name))
-        stored = spark.read.parquet(store.test_predictions(name))
-        rows.append(mo.evaluate(fitted, n_train, stored).withColumn("position", F.lit(position)))
-    comparison = rows[0]
-    for r in rows[1:]:
-        comparison = comparison.unionByName(r)
-    comparison = mo.choose_best(comparison)
-    comparison.write.mode("overwrite").parquet(store.comparison)
-    stored_comparison = spark.read.parquet(store.comparison)
-
-    chosen_name = stored_comparison.where("chosen").select("model").first()["model"]
-    chosen_estimator = dict((n, e) for _, n, e in candidates)[chosen_name]
-    refit = mo.fit_price_model(labelled, roles, chosen_estimator.copy(), chosen_name)
-    feature_columns = [c for c in cars.columns if c in roles.columns]
-    mo.save_model(refit, roles, store.bundle, feature_columns)
-    train.unpersist()
-    test.unpersist()
-    spark.createDataFrame([(chosen_name,)], "model string").write.mode("overwrite").parquet(store.done_marker)
-    return comparison_table(spark, store)
+    estimators = candidate_models(num_trees, max_depth)
+    for name, estimator in estimators.items():
+        store_test(cars, store, name, estimator)
+    store_winner(cars, store, estimators)
+    return comparison_table(cars.sparkSession, store)
 
 
 def is_trained(spark: SparkSession, store: PricingStore) -> bool:
-    return path_exists(spark, store.done_marker)
+    return path_exists(spark, f"{store.done_marker}/_SUCCESS")
 
 
 def comparison_table(spark: SparkSession, store: PricingStore) -> DataFrame:
-    return spark.read.parquet(store.comparison).select(
+    """The stored test metrics of all candidates in order, with the best one marked."""
+    tests = [
+        spark.read.parquet(store.test_metrics(name)).withColumn("position", F.lit(position))
+        for position, name in enumerate(candidate_models(), start=1)
+    ]
+    return mo.choose_best(reduce(DataFrame.unionByName, tests)).select(
         "position", "model", "n_train", "n_test", "mae", "rmse", "r2", "chosen"
     )
 

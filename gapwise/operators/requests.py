@@ -15,7 +15,7 @@ Field coercion rules:
 
 * text fields take JSON strings only;
 * ``mileage`` and ``engine_power`` take JSON numbers, or strings holding a decimal number;
-* the seven flags take whole numbers, or booleans as 1 and 0;
+* the seven flags take whole numbers, strings holding a whole number, or booleans as 1 and 0;
 * a missing field, a JSON null, or a value of another kind (an object, an array, text that
   is not a number) makes the field invalid: ``FIELD:missing``, ``FIELD:null`` or
   ``FIELD:type``. Extra keys, unseen categories and out-of-range numbers are accepted.
@@ -29,8 +29,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.config import spread
-
 TEXT_FIELDS = ("model_key", "fuel", "paint_color", "car_type")
 NUMBER_FIELDS = ("mileage", "engine_power")
 FLAG_FIELDS = (
@@ -65,6 +63,7 @@ INVALID_RECORD = "invalid_record"
 ENVELOPE_REASONS = (NULL_PAYLOAD, MALFORMED_JSON, MISSING_INPUT, INPUT_NOT_LIST, EMPTY_INPUT)
 
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_WHOLE_TEXT = r"^\s*[+-]?\d+\s*$"
 _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGRAL_KINDS + ("FLOAT", "DOUBLE")
 
@@ -92,6 +91,7 @@ def _field_check(x: Column, name: str) -> tuple[Column, Column]:
         value = (
             F.when(kind == "BOOLEAN", (text == "true").cast("int"))
             .when(kind.isin(*_INTEGRAL_KINDS), text.try_cast("int"))
+            .when((kind == "STRING") & text.rlike(_WHOLE_TEXT), F.trim(text).try_cast("int"))
             .when(number_kind & (number == F.floor(number)), number.try_cast("int"))
         )
     failure = (
@@ -128,7 +128,7 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), mark, F.lit("]")))
     # Each step reads the column made by the one before, so every payload is parsed once.
     staged = (
-        spread(requests)
+        requests
         .withColumn("_pair", F.try_variant_get(parsed, "$", "array<variant>"))
         .withColumn(
             "_v",
@@ -235,9 +235,12 @@ def rejected_requests(requests: DataFrame, require_model_key: bool = True) -> Da
     return judged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "n_invalid_records")
 
 
-def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key: bool = True) -> DataFrame:
-    """One answer per request row: status, prices in input order or the rejection reason, and
-    the JSON response.
+ANSWER_COLUMNS = ("request_id", "received_at", "status", "prediction", "reason", "response")
+QUARANTINE_COLUMNS = ("request_id", "received_at", "reason", "n_invalid_records")
+
+
+def judged_answers(requests: DataFrame, model: PipelineModel, require_model_key: bool = True) -> DataFrame:
+    """One row per request row with ``ANSWER_COLUMNS`` and ``n_invalid_records``.
 
     Every record goes through the model - it fills missing values itself - and a request keeps
     its prices only when it is valid, so validity and prices come from one pass over the
@@ -254,6 +257,7 @@ def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(ok, F.transform("_scored", lambda s: s["prediction"])).alias("prediction"),
         "reason",
+        "n_invalid_records",
     )
     return out.withColumn(
         "response",
@@ -261,6 +265,21 @@ def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key
     )
 
 
+def answer_requests(requests: DataFrame, model: PipelineModel, require_model_key: bool = True) -> DataFrame:
+    """One answer per request row: status, prices in input order or the rejection reason, and
+    the JSON response."""
+    return judged_answers(requests, model, require_model_key).select(*ANSWER_COLUMNS)
+
+
+def store_answers(requests: DataFrame, model: PipelineModel, responses_path: str, quarantine_path: str) -> None:
+    """Judge and price every request once; write all answers, and the rejected requests beside them."""
+    judged = judged_answers(requests, model).persist()
+    judged.select(*ANSWER_COLUMNS).write.mode("overwrite").parquet(responses_path)
+    rejected = judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    judged.unpersist()
+
+
 def predict_prices(requests: DataFrame, model: PipelineModel) -> DataFrame:
     """One daily price per record of every valid request."""
     answers = answer_requests(requests, model).where(F.col("status") == "ok")

@@ -1,8 +1,8 @@
 """Pricing and car-profiling jobs over a folder holding the ``car_prices`` table.
 
 ``train_price_models`` always trains and stores everything (see ``operators.pricing``). The other
-model-dependent jobs read what it stored for the same input files, and train first if there is
-nothing.
+model-dependent jobs read what was stored for the same input files, and first fit just the models
+that they need if there is nothing.
 """
 
 from __future__ import annotations
@@ -26,11 +26,25 @@ def pricing_store(spark: SparkSession, tables_dir: str) -> pricing.PricingStore:
     return pricing.PricingStore(f"{dataset_folder(spark, tables_dir)}/pricing-{version}")
 
 
+def ensure_tested(spark: SparkSession, tables_dir: str, *names: str) -> pricing.PricingStore:
+    """Fit the named models and store their tests, unless those on the same files are stored."""
+    store = pricing_store(spark, tables_dir)
+    for name in names:
+        if not pricing.is_tested(spark, store, name):
+            pricing.store_test(_cars(spark, tables_dir), store, name, pricing.candidate_models()[name])
+    return store
+
+
+def ensure_compared(spark: SparkSession, tables_dir: str) -> pricing.PricingStore:
+    return ensure_tested(spark, tables_dir, *pricing.candidate_models())
+
+
 def ensure_trained(spark: SparkSession, tables_dir: str) -> pricing.PricingStore:
-    """Train and store the price models unless a completed run on the same files is stored."""
+    """Make sure that the better model, refitted on all labelled rows, is stored."""
     store = pricing_store(spark, tables_dir)
     if not pricing.is_trained(spark, store):
-        pricing.train_price_models(_cars(spark, tables_dir), store)
+        ensure_compared(spark, tables_dir)
+        pricing.store_winner(_cars(spark, tables_dir), store, pricing.candidate_models())
     return store
 
 
@@ -122,11 +136,11 @@ def train_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pricing.stored_test_predictions(spark, ensure_trained(spark, tables_dir), mo.LINEAR)
+    return pricing.stored_test_predictions(spark, ensure_tested(spark, tables_dir, mo.LINEAR), mo.LINEAR)
 
 
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pricing.stored_test_predictions(spark, ensure_trained(spark, tables_dir), mo.FOREST)
+    return pricing.stored_test_predictions(spark, ensure_tested(spark, tables_dir, mo.FOREST), mo.FOREST)
 
 
 def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,21 +150,21 @@ def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = ensure_trained(spark, tables_dir)
+    store = ensure_compared(spark, tables_dir)
     return pricing.comparison_table(spark, store).select(
         F.col("position").cast("int").alias("position"), "model", "mae", "rmse", "r2"
     )
 
 
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = ensure_trained(spark, tables_dir)
+    store = ensure_compared(spark, tables_dir)
     return pricing.comparison_table(spark, store).where("chosen").select(
         F.col("position").cast("int").alias("position"), "model", "mae", "rmse", "r2"
     )
 
 
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = ensure_trained(spark, tables_dir)
+    store = ensure_compared(spark, tables_dir)
     name = pricing.chosen_model_name(spark, store)
     return pricing.stored_test_predictions(spark, store, name).withColumn("model", F.lit(name))
 

@@ -134,6 +134,17 @@ def test_numeric_text(spark, text, ok):
     assert rq.validate_requests(df).first()["record_valid"] is ok
 
 
+@pytest.mark.parametrize(
+    "text,value", [("1", 1), ("0", 0), (" 1 ", 1), ("-2", -2), ("1.5", None), ("yes", None), ("", None), ("99999999999", None)]
+)
+def test_flags_as_text(spark, text, value):
+    df = _requests(spark, [_payload(_with(has_gps=text))])
+    assert rq.parse_requests(df).first()["has_gps"] == value
+    checked = rq.validate_requests(df).first()
+    assert checked["reasons"] == ([] if value is not None else ["has_gps:type"])
+    assert checked["record_valid"] is (value is not None)
+
+
 def test_only_one_whole_json_document_is_valid(spark):
     record = json.dumps(GOOD)
     good = f'{{"input": [{record}]}}'

@@ -34,6 +34,8 @@ def _field(rec, name):
         return v, None
     if isinstance(v, float) and math.isfinite(v) and v == int(v):
         return int(v), None
+    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v) and -(2**31) <= int(v) < 2**31:
+        return int(v), None
     return None, f"{name}:type"
 
 
