@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm import (
+    fill_in_middle,
+    line_dedup,
     mixing,
     order_minhash,
     packing,
     passages,
+    periodic_runs,
     private_data,
     quality_rules,
     repeats,
@@ -118,3 +121,39 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(private_data.span_text("strict"), 256).alias("base_sha256"),
         private_data.span_text("spans").alias("spans"),
     )
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without lines that an earlier document holds too."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as fill-in-middle training text, and its own text rebuilt from that."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, DOCUMENTS), rate=50, spm_rate=80, seed=42)
+    parts = fill_in_middle.parts("output", "form")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.length(parts["prefix"]).cast("long").alias("prefix_chars"),
+        F.length(parts["middle"]).cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, its strongest one, and its text without them."""
+    best = F.col("strongest")
+    return periodic_runs.periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        "runs_sha256",
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
