@@ -68,11 +68,11 @@ def test_strongest_run_compares_exactly():
 
 
 def test_odd_rows(spark):
-    rows = [(1, "x y " * 20, 0), (1, "x y " * 20, 0), (None, "a b\n" * 30 + "end", 0), (3, None, 0), (4, " \n", 0)]
+    rows = [(1, "x y " * 20, 0), (1, "x y " * 20, 0), (None, "a\u00a0b\n" * 30 + "end", 0), (3, None, 0), (4, " \n", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs int")
     found = periodic_runs.periodic_runs(docs).collect()
     assert sorted((r.collapsed, [tuple(run) for run in r.runs]) for r in found) == [
-        ("", []), ("", []), ("a b end", [(0, 60, 2)]), ("x y", [(0, 40, 2)]), ("x y", [(0, 40, 2)])
+        ("", []), ("", []), ("a\u00a0b end", [(0, 30, 1)]), ("x y", [(0, 40, 2)]), ("x y", [(0, 40, 2)])
     ]
     assert periodic_runs.periodic_runs(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
