@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,16 @@ def output_root(spark: SparkSession) -> str:
     return folder
 
 
+def stored_step(df: DataFrame) -> DataFrame:
+    """Write an intermediate result once to the shared output folder and read it from there.
+
+    Later steps then see the same rows, and a lost executor costs no recomputation before this point.
+    """
+    path = f"{output_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dataset_folder(spark: SparkSession, tables_dir: str) -> str:
     """Sub-folder of the output root for results derived from one folder of input tables."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)

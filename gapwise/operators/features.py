@@ -92,12 +92,16 @@ def feature_roles_table(df: DataFrame, target: str = TARGET, id_columns: Sequenc
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def is_test_expr(key: str = KEY, seed: int = SPLIT_SEED) -> F.Column:
-    """Test side of a seeded 80/20 split: the first 8 hex digits of md5('<seed>:<key>'),
-    read as an unsigned integer, divisible by 5. Depends on the key alone."""
+def fold_expr(key: str = KEY, seed: int = SPLIT_SEED, folds: int = 5) -> F.Column:
+    """The fold of a key: the first 8 hex digits of md5('<seed>:<key>'), read as an unsigned
+    integer, modulo ``folds``. Depends on the key alone."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return (h % 5) == 0
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds).cast("int")
+
+
+def is_test_expr(key: str = KEY, seed: int = SPLIT_SEED) -> F.Column:
+    """Test side of a seeded 80/20 split: the first of five folds."""
+    return fold_expr(key, seed) == 0
 
 
 def train_test_split(df: DataFrame, key: str = KEY, seed: int = SPLIT_SEED) -> DataFrame:

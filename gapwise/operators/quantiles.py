@@ -110,33 +110,44 @@ def exact_quantiles(
 
     Returns {column: [value per prob]}; a column with no present value gives None.
     """
-    return _quantiles_of(_values(df, columns), list(columns), probs, direct_limit, accuracy)
+    return quantiles_of(_values(df, columns), list(columns), probs, direct_limit, accuracy)
 
 
-def _quantiles_of(
-    values: DataFrame, columns: list[str], probs: Sequence[float], direct_limit: int, accuracy: int
+def quantiles_of(
+    values: DataFrame, columns: list[str], probs: Sequence[float], direct_limit: int = 100_000, accuracy: int = 10_000
 ) -> dict[str, list[float | None]]:
     """Quantiles per ``column_name`` of a long (column_name, v) table of present values."""
-    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    n_of = {r["column_name"]: int(r["n"]) for r in counts}
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    targets: dict[tuple[str, int], _Target] = {}
+    n_of = value_counts(values)
     plan: dict[str, list[tuple[int, int, float]]] = {}
     for c in columns:
         n = n_of.get(c, 0)
-        if not n:
-            continue
-        plan[c] = []
-        for p in probs:
-            h = (n - 1) * p
-            lo = int(math.floor(h))
-            hi = min(lo + 1, n - 1)
-            plan[c].append((lo, hi, h - lo))
-            for r in (lo, hi):
-                targets.setdefault((c, r), _Target(c, r, size=n))
+        steps = [(n - 1) * p for p in probs] if n else []
+        plan[c] = [(math.floor(h), min(math.floor(h) + 1, n - 1), h - math.floor(h)) for h in steps]
+    ranks = {c: {r for lo, hi, _ in plan[c] for r in (lo, hi)} for c in columns}
+    picked = values_at_ranks(values, ranks, n_of, direct_limit, accuracy)
+    return {
+        c: [picked[c, lo] + frac * (picked[c, hi] - picked[c, lo]) for lo, hi, frac in plan[c]] or [None] * len(probs)
+        for c in columns
+    }
+
+
+def value_counts(values: DataFrame) -> dict[str, int]:
+    """How many values each ``column_name`` has."""
+    return {r["column_name"]: int(r["n"]) for r in values.groupBy("column_name").agg(F.count("v").alias("n")).collect()}
+
+
+def values_at_ranks(
+    values: DataFrame,
+    ranks: dict[str, set[int]],
+    n_of: dict[str, int],
+    direct_limit: int = 100_000,
+    accuracy: int = 10_000,
+) -> dict[tuple[str, int], float]:
+    """The exact value at each 0-based rank of a long (column_name, v) table, by (column_name, rank)."""
+    targets = [_Target(c, r, size=n_of[c]) for c in ranks for r in sorted(ranks[c])]
 
     def still_open():
-        return [t for t in targets.values() if t.value is None and t.size > direct_limit]
+        return [t for t in targets if t.value is None and t.size > direct_limit]
 
     rounds = 0
     while still_open():
@@ -144,13 +155,8 @@ def _quantiles_of(
         if rounds > 16:
             raise RuntimeError("Quantile windows did not narrow; the sketch accuracy is too low")
         _narrow(values, still_open(), accuracy)
-    picked = {(t.column, t.rank): t.value for t in targets.values() if t.value is not None}
-    picked.update(_pick(values, [t for t in targets.values() if t.value is None]))
-    for c in plan:
-        out[c] = [
-            picked[(c, lo)] + frac * (picked[(c, hi)] - picked[(c, lo)]) for lo, hi, frac in plan[c]
-        ]
-    return out
+    picked = {(t.column, t.rank): t.value for t in targets if t.value is not None}
+    return picked | _pick(values, [t for t in targets if t.value is None])
 
 
 def _pick(values: DataFrame, targets: list[_Target]) -> dict[tuple[str, int], float]:

@@ -235,6 +235,33 @@ def rejected_requests(requests: DataFrame, require_model_key: bool = True) -> Da
     return judged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "n_invalid_records")
 
 
+def valid_records(requests: DataFrame) -> DataFrame:
+    """The 13 coerced fields of every record of every valid request."""
+    records = record_checks(request_envelopes(with_row_id(requests)))
+    grouped = _by_request(records, F.collect_list(F.struct(*REQUEST_FIELDS)).alias("_recs"))
+    return grouped.where(F.col("reason").isNull()).select(F.inline("_recs"))
+
+
+def request_traffic(requests: DataFrame) -> DataFrame:
+    """Counts per hour of ``sent_at`` (UTC), channel and request id that add up over any batches.
+
+    Returns (hour_start, channel, request_id, n_received, n_rejected, n_records); only the records
+    of accepted requests count.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+    tagged = with_row_id(requests.withColumn("hour_start", hour))
+    records = record_checks(request_envelopes(tagged), keep_rejected=True)
+    judged = _by_request(
+        records, *[F.first(c).alias(c) for c in ("hour_start", "channel")], F.max("n_records").alias("_n")
+    )
+    accepted = F.col("reason").isNull()
+    return judged.groupBy("hour_start", "channel", "request_id").agg(
+        F.count(F.lit(1)).alias("n_received"),
+        F.count_if(~accepted).alias("n_rejected"),
+        F.coalesce(F.sum(F.when(accepted, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_records"),
+    )
+
+
 ANSWER_COLUMNS = ("request_id", "received_at", "status", "prediction", "reason", "response")
 QUARANTINE_COLUMNS = ("request_id", "received_at", "reason", "n_invalid_records")
 

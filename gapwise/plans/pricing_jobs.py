@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gapwise.config import dataset_folder, files_version
 from gapwise.operators import features as fe
 from gapwise.operators import models as mo
-from gapwise.operators import pricing, profiling
+from gapwise.operators import price_advice, pricing, profiling
 from gapwise.sources.tables import CARS, RENTALS, read_table
 
 
@@ -200,3 +200,21 @@ def load_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     bare = f"{store.root}/price_model_bare"
     model.write().overwrite().save(bare)
     return mo.probe_models(spark, [store.bundle, bare, f"{store.root}/no_model_here"])
+
+
+# Advice for listings.
+
+
+def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much worse the linear model gets without each feature."""
+    return price_advice.price_drivers(_cars(spark, tables_dir))
+
+
+def listing_price_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price for every listing from a model that never saw it."""
+    return price_advice.listing_price_advice(_cars(spark, tables_dir))
+
+
+def listing_price_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price range for every listing that holds nine in ten fair prices."""
+    return price_advice.listing_price_ranges(_cars(spark, tables_dir))
