@@ -68,6 +68,43 @@ def _check_grid(buffers: Sequence[float], scopes: Sequence[str]) -> list[float]:
     return ordered
 
 
+def first_blocking_buffer(ordered: Sequence[float]) -> F.Column:
+    """Index of the first buffer (ascending) that blocks a rental; their number if none does."""
+    # That is the number of buffers whose minutes do not exceed the gap: a longer buffer blocks
+    # all that a shorter one does.
+    gap = nan_to_null(RAW_GAP)
+    return F.when(gap.isNull(), F.lit(len(ordered))).otherwise(
+        sum((F.when(F.lit(60.0 * b) <= gap, 1).otherwise(0) for b in ordered), F.lit(0))
+    )
+
+
+def by_scope(rows: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
+    """Each row once for every scope it belongs to; ``c`` tells Connect rentals."""
+    everywhere, elsewhere = (
+        F.array(*[F.lit(s) for s in SCOPES if s in scopes and (s == SCOPE_ALL or connect)]) for connect in (True, False)
+    )
+    return rows.withColumn("scope", F.explode(F.when(F.col("c"), everywhere).otherwise(elsewhere)))
+
+
+def buffer_cells(reduced: DataFrame, group: Sequence[str], ordered: Sequence[float]) -> DataFrame:
+    """Counts and revenue per group and buffer, from rentals reduced to few rows.
+
+    ``reduced`` has the ``group`` columns, ``k`` (conflict), ``fb`` (see ``first_blocking_buffer``),
+    ``cnt`` rentals and their revenue ``psum``.
+    """
+    buffers = F.array(*[F.lit(b).cast(_buffer_type(ordered)) for b in ordered])
+    expanded = reduced.select("*", F.posexplode(buffers).alias("j", "buffer_hours"))
+    cnt, psum, conflict, blocked = F.col("cnt"), F.col("psum"), F.col("k"), F.col("fb") <= F.col("j")
+    return expanded.groupBy(*group, "j", "buffer_hours").agg(
+        F.sum(cnt).cast("bigint").alias("n_rentals"),
+        F.sum(F.when(blocked, cnt).otherwise(0)).cast("bigint").alias("n_blocked"),
+        F.sum(F.when(conflict, cnt).otherwise(0)).cast("bigint").alias("n_conflicts"),
+        F.sum(F.when(conflict & blocked, cnt).otherwise(0)).cast("bigint").alias("n_resolved"),
+        F.coalesce(F.sum(F.when(blocked, psum)), F.lit(0.0)).alias("blocked_revenue"),
+        F.coalesce(F.sum(psum), F.lit(0.0)).alias("total_revenue"),
+    )
+
+
 def scenario_counts(
     rentals: DataFrame,
     buffers: Sequence[float] = DEFAULT_BUFFERS,
@@ -80,49 +117,22 @@ def scenario_counts(
     """
     require_columns(rentals, [CHECKIN, RAW_DELAY, RAW_GAP], "rentals")
     ordered = _check_grid(buffers, scopes)
-    n_buf = len(ordered)
     has_price = PRICE in rentals.columns
     spark = rentals.sparkSession
-
-    gap = nan_to_null(RAW_GAP)
-    # Index of the first buffer (ascending) that blocks the row: the number of buffers whose
-    # minutes do not exceed the gap. Blocked sets are suffixes of the sorted grid.
-    first_block = F.when(gap.isNull(), F.lit(n_buf)).otherwise(
-        sum((F.when(F.lit(60.0 * b) <= gap, 1).otherwise(0) for b in ordered), F.lit(0))
-    )
     price = nan_to_null(F.col(PRICE).cast("double")) if has_price else F.lit(None).cast("double")
 
     reduced = (
         rentals.select(
             is_connect(CHECKIN).alias("c"),
             is_conflict(RAW_DELAY, RAW_GAP).alias("k"),
-            first_block.alias("fb"),
+            first_blocking_buffer(ordered).alias("fb"),
             price.alias("p"),
         )
         .groupBy("c", "k", "fb")
         .agg(F.count(F.lit(1)).alias("cnt"), F.sum("p").alias("psum"))
     )
 
-    wanted = [s for s in SCOPES if s in scopes]
-    scope_arr_conn = F.array(*[F.lit(s) for s in wanted])
-    scope_arr_other = F.array(*[F.lit(s) for s in wanted if s == SCOPE_ALL])
-    buf_arr = F.array(*[F.lit(b) for b in ordered])
-
-    expanded = (
-        reduced.withColumn("scope", F.explode(F.when(F.col("c"), scope_arr_conn).otherwise(scope_arr_other)))
-        .select("*", F.posexplode(buf_arr).alias("j", "b"))
-        .withColumn("blocked", F.col("fb") <= F.col("j"))
-    )
-    cnt, psum, blocked, conflict = F.col("cnt"), F.col("psum"), F.col("blocked"), F.col("k")
-    cells = expanded.groupBy("j", "scope").agg(
-        F.sum(cnt).alias("n_rentals"),
-        F.sum(F.when(blocked, cnt).otherwise(0)).alias("n_blocked"),
-        F.sum(F.when(conflict, cnt).otherwise(0)).alias("n_conflicts"),
-        F.sum(F.when(conflict & blocked, cnt).otherwise(0)).alias("n_resolved"),
-        F.sum(F.when(blocked, psum)).alias("blocked_revenue"),
-        F.sum(psum).alias("total_revenue"),
-    )
-
+    cells = buffer_cells(by_scope(reduced, scopes), ["scope"], ordered).drop("buffer_hours")
     btype = _buffer_type(ordered)
     grid_rows = [
         (j, (int(b) if isinstance(btype, T.LongType) else float(b)), s)
@@ -154,7 +164,7 @@ def scenario_counts(
     )
 
 
-def _ratio(num: str, den: str) -> F.Column:
+def ratio(num: str, den: str) -> F.Column:
     return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
 
 
@@ -180,10 +190,10 @@ def buffer_scenarios(
         "buffer_hours",
         "scope",
         "n_rentals",
-        _ratio("n_blocked", "n_rentals").alias("blocked_ratio"),
+        ratio("n_blocked", "n_rentals").alias("blocked_ratio"),
         revenue_ratio_expr().alias("revenue_blocked_ratio"),
-        _ratio("n_conflicts", "n_rentals").alias("conflict_ratio"),
-        _ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
+        ratio("n_conflicts", "n_rentals").alias("conflict_ratio"),
+        ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
     )
 
 
@@ -196,23 +206,23 @@ def scenario_grid(
     return scenario_counts(rentals, buffers, scopes).select("buffer_hours", "scope", "n_rentals")
 
 
-def blocked_ratio(rentals: DataFrame, buffer_hours: float = 2, scope: str = SCOPE_ALL) -> DataFrame:
+def blockedratio(rentals: DataFrame, buffer_hours: float = 2, scope: str = SCOPE_ALL) -> DataFrame:
     """Rentals in scope and the share a minimum gap of ``buffer_hours`` would block."""
     counts = scenario_counts(rentals, [buffer_hours], [scope])
     return counts.select(
-        "buffer_hours", "scope", "n_rentals", _ratio("n_blocked", "n_rentals").alias("blocked_ratio")
+        "buffer_hours", "scope", "n_rentals", ratio("n_blocked", "n_rentals").alias("blocked_ratio")
     )
 
 
-def conflict_ratio(rentals: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
+def conflictratio(rentals: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
     """Per scope, the share of rentals whose delay exceeds the planned gap before them."""
     counts = scenario_counts(rentals, [0], scopes)
     return counts.select(
-        "scope", "n_rentals", "n_conflicts", _ratio("n_conflicts", "n_rentals").alias("conflict_ratio")
+        "scope", "n_rentals", "n_conflicts", ratio("n_conflicts", "n_rentals").alias("conflict_ratio")
     )
 
 
-def conflicts_resolved_ratio(
+def conflicts_resolvedratio(
     rentals: DataFrame, buffer_hours: float = 2, scope: str = SCOPE_ALL
 ) -> DataFrame:
     """The share of conflicting rentals that a buffer would block ('resolved')."""
@@ -222,11 +232,11 @@ def conflicts_resolved_ratio(
         "scope",
         "n_conflicts",
         "n_resolved",
-        _ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
+        ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
     )
 
 
-def revenue_blocked_ratio(
+def revenue_blockedratio(
     rentals: DataFrame, buffer_hours: float = 2, scope: str = SCOPE_ALL
 ) -> DataFrame:
     """The share of rental revenue carried by the rentals a buffer would block."""
@@ -260,20 +270,6 @@ def scenarios_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, scenario_schema())
 
 
-__all__ = [
-    "QUARTER_HOUR_BUFFERS",
-    "SCENARIO_COLUMNS",
-    "blocked_ratio",
-    "buffer_scenarios",
-    "conflict_ratio",
-    "conflicts_resolved_ratio",
-    "revenue_blocked_ratio",
-    "scenario_counts",
-    "scenario_grid",
-    "scenario_schema",
-]
-
-
 def segment_scenarios(
     rentals: DataFrame,
     segment: str,
@@ -288,43 +284,44 @@ def segment_scenarios(
     """
     require_columns(rentals, [segment, RAW_DELAY, RAW_GAP], "rentals")
     ordered = _check_grid(buffers, [SCOPE_ALL])
-    n_buf = len(ordered)
     has_price = PRICE in rentals.columns
-    gap = nan_to_null(RAW_GAP)
-    first_block = F.when(gap.isNull(), F.lit(n_buf)).otherwise(
-        sum((F.when(F.lit(60.0 * b) <= gap, 1).otherwise(0) for b in ordered), F.lit(0))
-    )
     price = nan_to_null(F.col(PRICE).cast("double")) if has_price else F.lit(None).cast("double")
     reduced = (
         rentals.select(
             F.col(segment).alias("segment"),
             is_conflict(RAW_DELAY, RAW_GAP).alias("k"),
-            first_block.alias("fb"),
+            first_blocking_buffer(ordered).alias("fb"),
             price.alias("p"),
         )
         .groupBy("segment", "k", "fb")
         .agg(F.count(F.lit(1)).alias("cnt"), F.sum("p").alias("psum"))
     )
-    btype = _buffer_type(ordered)
-    buf_arr = F.array(*[F.lit(int(b) if isinstance(btype, T.LongType) else b).cast(btype) for b in ordered])
-    expanded = reduced.select("*", F.posexplode(buf_arr).alias("j", "buffer_hours")).withColumn(
-        "blocked", F.col("fb") <= F.col("j")
-    )
-    cnt, psum, blocked, conflict = F.col("cnt"), F.col("psum"), F.col("blocked"), F.col("k")
-    counts = expanded.groupBy("segment", "buffer_hours").agg(
-        F.sum(cnt).cast("bigint").alias("n_rentals"),
-        F.sum(F.when(blocked, cnt).otherwise(0)).alias("n_blocked"),
-        F.sum(F.when(conflict, cnt).otherwise(0)).alias("n_conflicts"),
-        F.sum(F.when(conflict & blocked, cnt).otherwise(0)).alias("n_resolved"),
-        F.coalesce(F.sum(F.when(blocked, psum)), F.lit(0.0)).alias("blocked_revenue"),
-        F.coalesce(F.sum(psum), F.lit(0.0)).alias("total_revenue"),
-    ).withColumn("has_price", F.lit(has_price))
+    counts = buffer_cells(reduced, ["segment"], ordered).withColumn("has_price", F.lit(has_price))
     return counts.select(
         "segment",
         "buffer_hours",
         "n_rentals",
-        _ratio("n_blocked", "n_rentals").alias("blocked_ratio"),
+        ratio("n_blocked", "n_rentals").alias("blocked_ratio"),
         revenue_ratio_expr().alias("revenue_blocked_ratio"),
-        _ratio("n_conflicts", "n_rentals").alias("conflict_ratio"),
-        _ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
+        ratio("n_conflicts", "n_rentals").alias("conflict_ratio"),
+        ratio("n_resolved", "n_conflicts").alias("conflicts_resolved_ratio"),
     )
+
+
+__all__ = [
+    "QUARTER_HOUR_BUFFERS",
+    "SCENARIO_COLUMNS",
+    "blocked_ratio",
+    "buffer_cells",
+    "buffer_scenarios",
+    "by_scope",
+    "conflict_ratio",
+    "conflicts_resolved_ratio",
+    "first_blocking_buffer",
+    "ratio",
+    "revenue_blocked_ratio",
+    "scenario_counts",
+    "scenario_grid",
+    "scenario_schema",
+    "segment_scenarios",
+]

@@ -3,9 +3,10 @@ delays and gaps checked against the booked and actual times."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwise.config import stored_step
 from gapwise.functions.rental_exprs import RAW_DELAY, RAW_GAP, is_conflict, nan_to_null
 
 PREVIOUS = "previous_ended_rental_id"
@@ -79,3 +80,106 @@ def check_delay_export(rentals: DataFrame, times: DataFrame) -> DataFrame:
             _compared("stored_gap_min", "derived_gap_min").alias("gap_check"),
         )
     )
+
+
+def late_return_chains(rentals: DataFrame) -> DataFrame:
+    """Trace every rental hit by a late return back to the rental that started the chain of delays.
+
+    Returns (rental_id, start_rental_id, start_delay_min, position), ``position`` being the number
+    of steps back to the start. All three are null where the links run in a circle. Of repeated
+    rentals the largest delay, smallest gap and largest previous id count.
+
+    Each round doubles how far a rental looks back, so a chain of n rentals takes log2(n) rounds.
+    """
+    known = stored_step(
+        rentals.groupBy("rental_id").agg(
+            F.max(nan_to_null(RAW_DELAY)).alias("delay"), F.min(nan_to_null(RAW_GAP)).alias("gap"), F.max(PREVIOUS).alias(PREVIOUS)
+        )
+    )
+    delays = known.select(F.col("rental_id").alias(PREVIOUS), F.col("delay").alias("previous_delay"))
+    hit = (
+        known.where(F.col(PREVIOUS).isNotNull() & F.col("gap").isNotNull())
+        .join(delays, PREVIOUS)
+        .where(is_conflict("previous_delay", "gap"))
+        .select("rental_id", F.col(PREVIOUS).alias("back"), F.lit(1).cast("bigint").alias("position"))
+    )
+    # A link is done when it leads to a rental that is not hit itself.
+    hits = hit.select(F.col("rental_id").alias("back"), F.lit(False).alias("done"))
+    links = stored_step(hit.join(hits, "back", "left").withColumn("done", F.coalesce("done", F.lit(True))))
+    n_done, before = links.where("done").count(), -1
+    # Chains end at every distance up to the longest, so a round that ends none leaves only circles.
+    while n_done != before:
+        before = n_done
+        further = links.select(
+            F.col("rental_id").alias("back"), F.col("back").alias("_back"), F.col("position").alias("_steps"), F.col("done").alias("_done")
+        )
+        moved = links.where("NOT done").join(further, "back").select(
+            "rental_id", F.col("_back").alias("back"), (F.col("position") + F.col("_steps")).alias("position"), F.col("_done").alias("done")
+        )
+        links = stored_step(links.where("done").unionByName(moved))
+        n_done = links.where("done").count()
+    starts = known.select(F.col("rental_id").alias("back"), "delay")
+    traced = links.where("done").join(starts, "back").select("rental_id", "back", "delay", "position")
+    circular = links.where("NOT done").select("rental_id")
+    return traced.unionByName(circular, allowMissingColumns=True).select(
+        "rental_id", F.col("back").alias("start_rental_id"), F.col("delay").alias("start_delay_min"), "position"
+    )
+
+
+# The previous rental of a car ended at most this long before.
+LONGEST_TURNAROUND_MIN = 720
+
+
+def rebuild_gaps(rentals: DataFrame, times: DataFrame) -> DataFrame:
+    """Which rental came before each one on the same car, by booking times alone.
+
+    Returns (rental_id, car_id, previous_rental_id, gap_min, is_conflict), one row per distinct
+    rental and car. The previous rental ended as booked at or before this booked start, by 12 hours
+    at most, and was not canceled; the latest such end counts, then the largest id. They collided if
+    that car came back after this start.
+
+    Bookings are compared inside slots of 12 hours, each holding the ends of its own and of the slot
+    before, so a car with very many rentals is spread over many tasks.
+    """
+    booked = (
+        rentals.groupBy("rental_id", "car_id")
+        .agg(F.max(F.coalesce(F.col("state") == "ended", F.lit(False))).alias("ended"))
+        .join(times.select("rental_id", "planned_start_at", "planned_end_at", "returned_at"), "rental_id", "left")
+        .withColumns({"start": F.unix_micros("planned_start_at"), "end": F.unix_micros("planned_end_at")})
+    )
+    longest = LONGEST_TURNAROUND_MIN * 60_000_000
+    slot = lambda time: F.floor(F.col(time) / longest)
+    ends = booked.where(F.col("ended") & F.col("end").isNotNull()).select(
+        "car_id",
+        F.explode(F.array(slot("end"), slot("end") + 1)).alias("slot"),
+        F.col("end").alias("at"),
+        F.lit(0).alias("is_start"),
+        "rental_id",
+        F.struct("rental_id", "end", F.unix_micros("returned_at").alias("returned")).alias("ending"),
+    )
+    # A booking that ends before it starts would find itself, so every end also knows the one before it.
+    in_order = Window.partitionBy("car_id", "slot").orderBy("at", "is_start", "rental_id")
+    ends = ends.withColumn("earlier", F.lag("ending").over(in_order))
+    starts = booked.where(F.col("start").isNotNull()).select(
+        "car_id", slot("start").alias("slot"), F.col("start").alias("at"), F.lit(1).alias("is_start"), "rental_id"
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.when(F.col("is_start") == 0, F.struct("ending", "earlier")), ignorenulls=True).over(so_far)
+    found = (
+        ends.unionByName(starts, allowMissingColumns=True)
+        .withColumn("latest", latest)
+        .where("is_start = 1")
+        .withColumn(
+            "previous",
+            F.when(F.col("latest.ending.rental_id") == F.col("rental_id"), F.col("latest.earlier")).otherwise(F.col("latest.ending")),
+        )
+        .where(F.col("previous.end") >= F.col("at") - longest)
+        .select("rental_id", "car_id", "at", "previous")
+    )
+    return booked.select("rental_id", "car_id").join(found, ["rental_id", "car_id"], "left").select(
+        "rental_id",
+        "car_id",
+        F.col("previous.rental_id").alias("previous_rental_id"),
+        ((F.col("at") - F.col("previous.end")) / 60_000_000).alias("gap_min"),
+        F.coalesce(F.col("previous.returned") > F.col("at"), F.lit(False)).alias("is_conflict"),
+    )

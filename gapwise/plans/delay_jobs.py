@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwise.config import dataset_folder
+from gapwise.config import dataset_folder, stored_step
 from gapwise.functions.rental_exprs import RAW_DELAY, SCOPE_CONNECT, nan_to_null
-from gapwise.operators import decision, kpis, profiling, rentals, scenarios, turnarounds
+from gapwise.operators import (
+    backtest,
+    best_buffer,
+    curation,
+    decision,
+    intervals,
+    kpis,
+    profiling,
+    rentals,
+    revenue,
+    scenarios,
+    turnarounds,
+)
 from gapwise.sources.scenario_store import read_scenarios, write_scenarios_csv
-from gapwise.sources.tables import RENTALS, TIMES, read_table
+from gapwise.sources.tables import CARS, RENTALS, TIMES, read_table
 
 
 def _rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +189,48 @@ def next_rental_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_delay_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported delays and gaps against those derived from booked and actual times."""
     return turnarounds.check_delay_export(_rentals(spark, tables_dir), read_table(spark, tables_dir, TIMES))
+
+
+def exact_best_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best buffer per scope, to the minute."""
+    return best_buffer.exact_best_buffer(_rentals(spark, tables_dir))
+
+
+def scenario_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 95% interval for every ratio of the buffer what-if."""
+    return intervals.scenario_intervals(_rentals(spark, tables_dir))
+
+
+def late_return_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the chain of delays behind every rental hit by a late return began."""
+    return turnarounds.late_return_chains(_rentals(spark, tables_dir))
+
+
+def rebuild_rental_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rental before each one, the gap and collisions, from booking times alone."""
+    return turnarounds.rebuild_gaps(_rentals(spark, tables_dir), read_table(spark, tables_dir, TIMES))
+
+
+def buffer_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, whether the buffer recommended from the past would have held."""
+    return backtest.buffer_backtest(_rentals(spark, tables_dir), read_table(spark, tables_dir, TIMES))
+
+
+def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked revenue from listed prices; cars without one are written to ``unpriced_cars``."""
+    rows = _rentals(spark, tables_dir)
+    prices = stored_step(revenue.link_by_order(rows, read_table(spark, tables_dir, CARS)))
+    unpriced = f"{dataset_folder(spark, tables_dir)}/unpriced_cars"
+    prices.where("price IS NULL").select("car_id").write.mode("overwrite").parquet(unpriced)
+    return revenue.revenue_at_risk(rows, read_table(spark, tables_dir, TIMES), prices)
+
+
+def curate_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trusted row per rental, stored; the raw rows of contradictory ones are set aside."""
+    base = dataset_folder(spark, tables_dir)
+    rows = _rentals(spark, tables_dir)
+    judged = stored_step(curation.judge_rentals(rows))
+    curated = judged.where("is_consistent").drop("is_consistent")
+    curated.write.mode("overwrite").parquet(f"{base}/curated_rentals")
+    curation.contradictory_rows(rows, judged).write.mode("overwrite").parquet(f"{base}/contradictory_rentals")
+    return spark.read.parquet(f"{base}/curated_rentals")
