@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,6 +13,10 @@ import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The pattern gives up on a million white-space characters in a row, since it looks ahead from each.
+LONG_SPACE = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUN = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
 
 
 class Tokenizer:
@@ -28,6 +33,7 @@ class Tokenizer:
         self._encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self._special
         )
+        self._space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self._bytes = np.zeros(len(ranks) + len(self._special), np.int64)
         for token, rank in ranks.items():
             self._bytes[rank] = len(token)
@@ -35,6 +41,18 @@ class Tokenizer:
             self._bytes[rank] = len(token.encode())
 
     def ids(self, text: str) -> array:
+        found, at = array("I"), 0
+        if len(text) >= LONG_SPACE:
+            for run in _LONG_RUN.finditer(text):
+                # The pattern leaves the last white space before a word to that word.
+                word_follows = run.end() < len(text) and not text.startswith(tuple(self._special), run.end())
+                end = run.end() - word_follows
+                found += self._ids(text[at : run.start()])
+                found += array("I", self._space.encode_ordinary(text[run.start() : end]))
+                at = end
+        return found + self._ids(text[at:])
+
+    def _ids(self, text: str) -> array:
         if any(token in text for token in self._special):
             return array("I", self._encoding.encode(text, allowed_special="all"))
         return array("I", self._encoding.encode_ordinary(text))
