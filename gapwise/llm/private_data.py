@@ -42,6 +42,11 @@ TREES, DEPTH = 10, 3
 LEAST_PRECISION = 0.95
 _DOTTED_HOST = r"(?:@|[(\[]at[)\]] ?)[A-Za-z0-9-]+(?:\.| ?[(\[]dot[)\]])"
 _DATE = r"^(?:(?:19|20)[0-9]{2}([.-])[01][0-9]\1[0-3][0-9]|[0-3]?[0-9]([.-])[01]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])"
+# Numbers known to be no personal data: year ranges, version numbers, coordinates, grouped thousands.
+_YEARS = r"^(?:19|20)[0-9]{2}[ -]{1,3}(?:19|20)[0-9]{2}(?![0-9])"
+_VERSION = r"^(?=.{7,15}$)[0-9]+(?:\.[0-9]+){3}$"
+_COORDINATE = r"(?:[1-9]?[0-9]|1[0-7][0-9])\.[0-9]{4,}"
+_THOUSANDS = r"^[1-9][0-9]?([ .])[0-9]{3}(?:\1[0-9]{3})+$"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -142,17 +147,36 @@ def _overlaps_strict(s: Column) -> Column:
 def _is_other(s: Column) -> Column:
     """Whether a candidate that overlaps no strict match is known to be no personal data.
 
-    That is a number inside a hexadecimal key, a date, a decimal fraction, a run of more digits than
-    a phone number has (a valid card number would be strict), or a name at something without a dot.
+    That is a number inside a hexadecimal key, a date or range of years, a decimal fraction, a pair of
+    coordinates, grouped thousands, a version number (an IP address would be strict), an ISBN, a run of
+    more digits than a phone number has (a valid card number would be strict), or a name at something
+    without a dot.
     """
     value = s["value"]
+    isbn = s["before"].rlike("(?i)isbn") | (value.rlike("^97[89]") & (_count(value, "0-9") == 13))
     around = F.concat(F.regexp_extract(s["before"], "[0-9A-Za-z_]*$", 0), F.regexp_extract(s["after"], "^[0-9A-Za-z_]*", 0))
     number = (
         around.rlike("^[0-9A-Fa-f]*[A-Fa-f][0-9A-Fa-f]*$") | value.rlike(_DATE) | value.rlike(r"^(?:[0-9]\.[0-9]+|[0-9]{16,})$")
+        | value.rlike(_YEARS) | value.rlike(_VERSION) | value.rlike(_THOUSANDS) | isbn
+        | value.rlike(rf"^{_COORDINATE}(?: -?{_COORDINATE})?$")
     )
     return F.when(value.rlike("[A-Za-z]"), ~value.rlike(_DOTTED_HOST)).otherwise(number)
 
 
+def _is_credible(s: Column) -> Column:
+    """Whether a candidate can be what it would be added as.
+
+    More digits than a national phone number has are a valid card number, two of them side by side,
+    or an international call that begins with 00.
+    """
+    digits = F.regexp_replace(s["value"], "[^0-9]", "")
+    n = F.length(digits)
+    half = (n / 2).cast("int")
+    valid = lambda part: F.length(part).between(13, 19) & _passes_luhn(part)
+    two_cards = (n % 2 == 0) & valid(F.left(digits, half)) & valid(F.right(digits, half))
+    return s["value"].rlike("[A-Za-z]") | (n < 13) | valid(digits) | two_cards | ((n <= 15) & digits.startswith("00"))
+
+
 def _loosely_written(kind: str, value: Column) -> list[Column]:
     """A strict e-mail address, phone number or card number in forms that only the loose patterns find."""
     if kind == "email":
@@ -256,12 +280,12 @@ def tree_score(model: GBTClassificationModel, features: dict[str, Column]) -> Co
 def _added(detector: Detector) -> Column:
     """Loose spans that the trees select, as (kind, start, end).
 
-    Those that overlap a strict one or are known to be something else are left out.
+    Those that overlap a strict one, are known to be something else or are no possible card are left out.
     """
     if detector.trees is None:
         return F.array().cast("array<struct<kind: int, start: int, end: int>>")
     described = F.transform(
-        F.filter("loose", lambda s: ~_overlaps_strict(s) & ~_is_other(s)),
+        F.filter("loose", lambda s: ~_overlaps_strict(s) & ~_is_other(s) & _is_credible(s)),
         lambda s: F.struct(s.alias("s"), F.struct(*(v.alias(k) for k, v in _features(s).items())).alias("f")),
     )
     names = _feature_names()
@@ -277,10 +301,10 @@ def _feature_names() -> list[str]:
 
 def _likely_kind(x: Column) -> Column:
     order = {kind: F.lit(i) for i, kind in enumerate(KINDS)}
+    call = x["s"]["value"].rlike(r"^\(?00") & (x["f"]["digits"] <= 15)
     return (
         F.when(x["f"]["letters"] > 0, order["email"])
-        .when(x["f"]["digits"] >= 13, order["card"])
-        .when(x["s"]["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), order["ip"])
+        .when((x["f"]["digits"] >= 13) & ~call, order["card"])
         .otherwise(order["phone"])
     )
 

@@ -115,3 +115,26 @@ def test_rare_personal_data_is_learned_from_all_documents(spark):
     plain = spark.range(10_000, 70_000).selectExpr("id AS doc_id", "concat('nothing to see in text ', id % 1000) AS text")
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(plain)
     assert _added(docs, private_data.learn_detector(docs)) == {i for i, _ in rows if i // 1000 in (1, 3)}
+
+
+# Made up and labelled by hand: whether someone would call it personal data.
+LABELLED = {
+    "open 2020-2021 10-12 14-16 daily": False, "ISBN 978-3-16-148410-0 in print": False, "isbn 3-16-148410-0": False,
+    "at 52.5200066 13.404954 north": False, "release 1.20.300.4000 is out": False, "sold 12.345.678 tickets": False,
+    "a total of 1 250 000 people": False, "part 4111.1111.1111.1112 in stock": False, "item 1234 5678 9012 3456 78": False,
+    "call (089) 555-1234 today": True, "my number is 0171 555 12 34": True, "dial 0049 89 555 12345 from abroad": True,
+    "write to anna.b (at) example (dot) org": True, "reach bob[at]example[dot]net": True, "paid by 4111.1111.1111.1111 today": True,
+    "from 0.25 to 0.75 of it": False, "ask carla (at) example.com": True, "fax 089/555-4321 or 089-555-4322": True,
+}
+
+
+def test_what_is_added_is_credible(spark):
+    texts = _mixed_forms(random.Random(7), 150)
+    texts["cards"] = ["card 4111 1111 1111 1111 is on file", "card 5500-0000-0000-0004 is on file"] * 40
+    known = [(1000 * i + j, t) for i, form in enumerate(texts.values()) for j, t in enumerate(form)]
+    detector = private_data.learn_detector(spark.createDataFrame(known, "doc_id long, text string"))
+    labelled = spark.createDataFrame(list(enumerate(LABELLED)), "doc_id long, text string")
+    added = _added(labelled, detector)
+    wrong = [text for i, (text, personal) in enumerate(LABELLED.items()) if (i in added) > personal]
+    missed = [text for i, (text, personal) in enumerate(LABELLED.items()) if (i in added) < personal]
+    assert (wrong, missed) == ([], [])
