@@ -21,7 +21,9 @@ from gapwise.llm.hashing import U64, mixed, powers, sequence_hashes
 KMER = 8
 TUPLES = 128
 TUPLE_SIZE = 2
-_STARTS = (np.arange(TUPLES, dtype=U64) * U64(2**64 // TUPLES)).astype(U64)
+# Independent orderings of the k-mers; each serves as many tuples, from different starting points.
+ORDERINGS = 4
+_STARTS = (np.arange(TUPLES // ORDERINGS, dtype=U64) * U64(2**64 // (TUPLES // ORDERINGS))).astype(U64)
 _FIRST_ID = -(2**63)
 
 
@@ -29,9 +31,9 @@ def order_minhash(points: np.ndarray) -> np.ndarray:
     """The signature of a text given as code points: TUPLES numbers of 16 bits.
 
     Each k-mer is numbered by its earlier occurrences in the text, and the pair is hashed to a
-    place on a ring of 64-bit numbers. Every tuple takes the TUPLE_SIZE pairs that come first
-    on the ring from a start of its own, which is the minimum under one of TUPLES orders, and
-    hashes them in text order. A text shorter than a k-mer is one k-mer. An empty text has the
+    place on each of ORDERINGS rings of 64-bit numbers. Every tuple takes the TUPLE_SIZE pairs that
+    come first on its ring from a start of its own, which is the minimum under one of TUPLES orders,
+    and hashes them in text order. A text shorter than a k-mer is one k-mer. An empty text has the
     signature 0, 0, ...
     """
     if not len(points):
@@ -46,11 +48,15 @@ def order_minhash(points: np.ndarray) -> np.ndarray:
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     occurrence = (np.arange(len(new)) - first).astype(U64)
     values = mixed(kmers[at.astype(np.int64)] + occurrence * U64(0xC2B2AE3D27D4EB4F))
-    order = np.argsort(values)
-    ring = values[order]
-    picks = (np.searchsorted(ring, _STARTS)[:, None] + np.arange(TUPLE_SIZE)) % len(ring)
-    picked, where = ring[picks], at[order][picks]
-    in_text_order = np.take_along_axis(picked, np.argsort(where, axis=1, kind="stable"), axis=1)
+    by_place = np.empty_like(values)
+    by_place[at.astype(np.int64)] = values
+    wheres = []
+    for salt in range(ORDERINGS):
+        # The low bits of a point on the ring carry its place in the text, which one sort then keeps.
+        ring = np.sort((mixed(by_place + U64(salt)) >> place_bits << place_bits) | places)
+        picks = (np.searchsorted(ring, _STARTS)[:, None] + np.arange(TUPLE_SIZE)) % len(ring)
+        wheres.append(ring[picks] & ((U64(1) << place_bits) - U64(1)))
+    in_text_order = by_place[np.sort(np.concatenate(wheres), axis=1).astype(np.int64)]
     return (mixed((in_text_order * powers(0x9FB21C651E98DF25, TUPLE_SIZE + 1)[1:]).sum(axis=1)) >> U64(48)).astype(np.uint16)
 
 

@@ -28,6 +28,32 @@ def test_likeness_falls_with_edits_and_notices_order():
     assert om.likeness(_sign(text), _sign("nothing of the kind " * 40)) < 0.05
 
 
+def test_signature_equals_a_plain_selection():
+    """Each tuple holds the two numbered k-mers that come next on its ring, in text order."""
+    mix = lambda x: int(om.mixed(np.array([x % 2**64], np.uint64))[0])
+    for text in ("abcdefghij" * 5 + "xyz", "so it goes and so it goes", "ab" * 20, "short"):
+        points = om.code_points(text)
+        kmers = om.sequence_hashes(points.astype(np.uint64) + np.uint64(1), min(om.KMER, len(points))).tolist()
+        values = [mix(k + kmers[:i].count(k) * 0xC2B2AE3D27D4EB4F) for i, k in enumerate(kmers)]
+        tuples, starts = [], om.TUPLES // om.ORDERINGS
+        for salt in range(om.ORDERINGS):
+            for start in range(0, 2**64, 2**64 // starts):
+                by_distance = sorted(range(len(values)), key=lambda i: (mix(values[i] + salt) - start) % 2**64)
+                tuples.append(sorted((by_distance * 2)[: om.TUPLE_SIZE]))
+        factor = 0x9FB21C651E98DF25
+        hashed = [mix(sum(values[i] * factor ** (n + 1) for n, i in enumerate(t))) >> 48 for t in tuples]
+        assert om.order_minhash(points).tolist() == hashed
+
+
+def test_short_texts_are_compared_steadily():
+    rng, found = np.random.default_rng(4), []
+    for _ in range(300):
+        text = rng.integers(97, 123, 19).astype(np.uint32)
+        edited = np.append(text[:-2], rng.integers(97, 123, 2).astype(np.uint32))
+        found.append(om.likeness(om.order_minhash(text), om.order_minhash(edited)))
+    assert np.std(found) < 0.11
+
+
 def test_short_and_repetitive_texts_have_fingerprints():
     for text in ("", "a", "abc", "a" * 10_000, "ab" * 3, "é😀"):
         assert om.likeness(_sign(text), _sign(text)) == 1
