@@ -74,3 +74,35 @@ def test_packed_tokens_read_back_as_the_documents(spark):
     assert found == expected
     assert all(len(ids) <= 128 for ids in sequences.values())
     assert packing.pack(docs.limit(0), os.path.join(TOKENIZER_DIR, "byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_phases_follow_the_stored_order_across_files_and_blocks(spark, tmp_path):
+    path = str(tmp_path / "ordered")
+    spark.range(1000).selectExpr("id AS doc_id", "repeat('x', 50) AS text").orderBy("doc_id").repartitionByRange(
+        7, "doc_id"
+    ).sortWithinPartitions("doc_id").write.parquet(path)
+    rows = packing.in_phases(spark.read.parquet(path), 8).collect()
+    assert {r.doc_id: r.phase for r in rows} == {i: i * 8 // 1000 for i in range(1000)}
+    assert packing.in_phases(spark.read.parquet(path).where("doc_id < 0"), 8).count() == 0
+
+
+@needs_tokenizer
+def test_early_documents_are_in_early_sequences(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["sun"] * rng.randrange(90)) if i % 50 else None) for i in range(400)]
+    path = str(tmp_path / "ordered")
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id").sortWithinPartitions(
+        "doc_id"
+    ).write.parquet(path)
+    docs = spark.read.parquet(path)
+    tokenizer = os.path.join(TOKENIZER_DIR, "byte_bpe_50k.tiktoken")
+    packed = packing.pack(docs, tokenizer, capacity=128, phases=4).collect()
+    assert {r.doc_id for r in packed} == set(range(400))
+    spans = [[r.sequence_id for r in packed if r.doc_id // 100 == phase] for phase in range(4)]
+    assert all(max(a) < min(b) for a, b in zip(spans, spans[1:]))
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 128
+    assert packing.pack(docs.where("doc_id < 0"), tokenizer, phases=4).count() == 0
