@@ -16,6 +16,9 @@ from gapwise.llm.common import checkpoint_folder
 from gapwise.llm.queries import DOCUMENTS, TOKENIZER_FILE, trusted_ids
 from gapwise.sources.tables import read_table
 
+# Parts of the training that are packed apart, so that the sequences keep the order of the mix.
+PHASES = 16
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
@@ -39,8 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each piece of each document in training sequences of 2048 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), capacity=2048)
+    """The place of each piece of each document in training sequences of 2048 tokens.
+
+    Sequences by number follow the order of the documents, in steps of one PHASES-th.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack(docs, tokenizer, capacity=2048, phases=PHASES)
 
 
 STAGES = [
