@@ -9,6 +9,7 @@ import zipfile
 import duckdb
 import pytest
 
+from gapwise.plans import landing_jobs
 from gapwise.sources import landing
 from gapwise.sources.csv_exports import parse_car_exports
 from gapwise.sources.workbooks import decode_workbooks
@@ -254,3 +255,30 @@ def test_landing_folder_reader(spark, small_dir, scratch_dir):
     assert parse_car_exports(folder).count() == parse_car_exports(
         spark.read.parquet(f"{small_dir}/landing_files.parquet")
     ).count()
+
+
+def test_scenarios_from_landed_workbooks(spark, scratch_dir):
+    # Made-up rentals: check-in, delay and gap in minutes; nothing stands for an empty cell.
+    rentals = [("connect", 30, 0), ("mobile", 90, 60), ("Connect", None, 120), ("mobile", 10, None), ("connect", -5, 45)]
+    names = ["car_id", "rental_id", "checkin_type", "state", "delay_at_checkout_in_minutes",
+             "time_delta_with_previous_rental_in_minutes"]
+    text = lambda cell, value: f'<c r="{cell}" t="inlineStr"><is><t>{value}</t></is></c>'
+    rows = '<row r="1">' + "".join(text(f"{col}1", name) for col, name in zip("ABCDEF", names)) + "</row>"
+    for i, (checkin, delay, gap) in enumerate(rentals, start=2):
+        numbers = {"A": 7, "B": 100 + i, "E": delay, "F": gap}
+        cells = {col: f'<c r="{col}{i}"><v>{value}</v></c>' for col, value in numbers.items() if value is not None}
+        cells |= {"C": text(f"C{i}", checkin), "D": text(f"D{i}", "ended")}
+        rows += f'<row r="{i}">' + "".join(cells[col] for col in sorted(cells)) + "</row>"
+    files = [("landing/delay/a.xlsx", _workbook(rows, [])), ("landing/delay/again.xlsx", _workbook(rows, []))]
+    _landing(spark, files).write.parquet(f"{scratch_dir}/landing_files.parquet")
+    found = {(r.buffer_hours, r.scope): r for r in landing_jobs.delay_analysis_from_landing(spark, scratch_dir).collect()}
+    assert len(found) == 10
+    for (hours, scope), row in found.items():
+        inside = [r for r in rentals if scope == "all" or r[0].lower() == "connect"]
+        blocked = [gap is not None and gap < 60 * hours for _, _, gap in inside]
+        conflict = [gap is not None and (delay or 0) > gap for _, delay, gap in inside]
+        assert row.n_rentals == 2 * len(inside)  # both deliveries count
+        assert row.blocked_ratio == pytest.approx(sum(blocked) / len(inside))
+        assert row.conflict_ratio == pytest.approx(sum(conflict) / len(inside))
+        assert row.conflicts_resolved_ratio == pytest.approx(sum(b and c for b, c in zip(blocked, conflict)) / sum(conflict))
+        assert row.revenue_blocked_ratio is None
