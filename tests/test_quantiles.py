@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gapwise.operators.profiling import approx_distinct_counts
-from gapwise.operators.quantiles import exact_quantiles
+from gapwise.operators.quantiles import exact_quantiles, medians_without
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -40,3 +41,23 @@ def test_distinct_counts_skip_nulls(spark):
     df = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 7) AS few", "CAST(NULL AS string) AS none")
     found = {r["column_name"]: r["approx_distinct"] for r in approx_distinct_counts(df).collect()}
     assert found == {"id": 9000, "few": 7, "none": 0}
+
+
+def test_medians_of_all_rows_but_some_parts(spark):
+    rng = np.random.default_rng(5)
+    n = 2000
+    cols = {
+        "part": rng.integers(0, 5, n).astype(float),
+        "wide": rng.normal(0, 1000, n),
+        "few": rng.integers(0, 3, n).astype(float),
+        "sparse": np.where(rng.random(n) < 0.9, np.nan, rng.random(n)),
+        "none": np.full(n, np.nan),
+    }
+    df = _frame(spark, {c: [None if np.isnan(x) else x for x in v] for c, v in cols.items()})
+    left_out = {0: {0}, 1: {1, 2}, 2: {0, 1, 2, 3, 4}, 3: set()}
+    names = ["wide", "few", "sparse", "none"]
+    found = medians_without(df, names, F.col("part").cast("int"), left_out)
+    assert set(found) == {(c, key) for c in names for key in left_out}
+    for (c, key), median in found.items():
+        values = cols[c][~np.isin(cols["part"], list(left_out[key])) & ~np.isnan(cols[c])]
+        assert median == (pytest.approx(np.median(values)) if len(values) else None)
