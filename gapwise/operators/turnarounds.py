@@ -139,44 +139,49 @@ def rebuild_gaps(rentals: DataFrame, times: DataFrame) -> DataFrame:
     that car came back after this start.
 
     Bookings are compared inside slots of 12 hours, each holding the ends of its own and of the slot
-    before, so a car with very many rentals is spread over many tasks.
+    before, so a car with very many rentals is spread over many tasks. Each booking becomes one start
+    and up to two ends, which are shuffled and sorted once.
     """
     booked = (
-        rentals.groupBy("rental_id", "car_id")
-        .agg(F.max(F.coalesce(F.col("state") == "ended", F.lit(False))).alias("ended"))
+        rentals.select("rental_id", "car_id", F.coalesce(F.col("state") == "ended", F.lit(False)).alias("ended"))
+        .repartition("rental_id")
+        .groupBy("rental_id", "car_id")
+        .agg(F.max("ended").alias("ended"))
         .join(times.select("rental_id", "planned_start_at", "planned_end_at", "returned_at"), "rental_id", "left")
         .withColumns({"start": F.unix_micros("planned_start_at"), "end": F.unix_micros("planned_end_at")})
     )
     longest = LONGEST_TURNAROUND_MIN * 60_000_000
     slot = lambda time: F.floor(F.col(time) / longest)
-    ends = booked.where(F.col("ended") & F.col("end").isNotNull()).select(
-        "car_id",
-        F.explode(F.array(slot("end"), slot("end") + 1)).alias("slot"),
-        F.col("end").alias("at"),
-        F.lit(0).alias("is_start"),
-        "rental_id",
-        F.struct("rental_id", "end", F.unix_micros("returned_at").alias("returned")).alias("ending"),
+
+    def event(place: Column, at: str, is_start: bool, returned: Column) -> Column:
+        return F.struct(
+            place.alias("slot"), F.col(at).alias("at"), F.lit(is_start).alias("is_start"), returned.alias("returned")
+        )
+
+    # A booking without a start comes before every end wherever it is, so it finds none.
+    start = event(F.coalesce(slot("start"), F.xxhash64("rental_id")), "start", True, F.lit(None).cast("bigint"))
+    ends = [event(slot("end") + later, "end", False, F.unix_micros("returned_at")) for later in (0, 1)]
+    is_end = F.col("ended") & F.col("end").isNotNull() & F.col("car_id").isNotNull()
+    events = booked.select("rental_id", "car_id", F.inline(F.when(is_end, F.array(start, *ends)).otherwise(F.array(start))))
+    so_far = (
+        Window.partitionBy("car_id", "slot")
+        .orderBy("at", "is_start", "rental_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    last_end = lambda end: F.last(F.when(~F.col("is_start"), end), ignorenulls=True).over(so_far)
+    ending = F.struct("rental_id", F.col("at").alias("end"), "returned")
     # A booking that ends before it starts would find itself, so every end also knows the one before it.
-    in_order = Window.partitionBy("car_id", "slot").orderBy("at", "is_start", "rental_id")
-    ends = ends.withColumn("earlier", F.lag("ending").over(in_order))
-    starts = booked.where(F.col("start").isNotNull()).select(
-        "car_id", slot("start").alias("slot"), F.col("start").alias("at"), F.lit(1).alias("is_start"), "rental_id"
-    )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.last(F.when(F.col("is_start") == 0, F.struct("ending", "earlier")), ignorenulls=True).over(so_far)
     found = (
-        ends.unionByName(starts, allowMissingColumns=True)
-        .withColumn("latest", latest)
-        .where("is_start = 1")
+        events.withColumn("earlier", last_end(ending))
+        .withColumn("latest", last_end(F.struct(ending.alias("ending"), "earlier")))
+        .where("is_start")
         .withColumn(
             "previous",
             F.when(F.col("latest.ending.rental_id") == F.col("rental_id"), F.col("latest.earlier")).otherwise(F.col("latest.ending")),
         )
-        .where(F.col("previous.end") >= F.col("at") - longest)
-        .select("rental_id", "car_id", "at", "previous")
+        .withColumn("previous", F.when(F.col("previous.end") >= F.col("at") - longest, F.col("previous")))
     )
-    return booked.select("rental_id", "car_id").join(found, ["rental_id", "car_id"], "left").select(
+    return found.select(
         "rental_id",
         "car_id",
         F.col("previous.rental_id").alias("previous_rental_id"),

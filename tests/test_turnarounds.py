@@ -107,3 +107,12 @@ def test_chains_of_whole_tables(spark, data_root, name):
     rentals = spark.read.parquet(f"{data_root}/{name}/rental_delays.parquet").select(*[c.split()[0] for c in SCHEMA.split(", ")])
     found = turnarounds.late_return_chains(rentals).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(_chains([tuple(r) for r in rentals.collect()]), key=repr)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rebuilding_gaps_shuffles_bookings_by_car_once(spark, small_dir):
+    rentals, times = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("rental_delays", "rental_times"))
+    assert _plan(turnarounds.rebuild_gaps(rentals, times)).count("Exchange hashpartitioning(car_id") == 1
