@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwise.config import stored_step
+from gapwise.config import parts_for, stored_step
 from gapwise.functions.rental_exprs import RAW_DELAY, RAW_GAP, is_conflict, nan_to_null
 
 PREVIOUS = "previous_ended_rental_id"
@@ -16,10 +16,13 @@ def next_rental_conflicts(rentals: DataFrame) -> DataFrame:
     """Each rental that follows another one, and whether that one's late return ran into it.
 
     The previous rental's delay is its largest recorded one, so a corrected, repeated rental
-    does not multiply rows; a rental without a recorded delay counts as on time.
+    does not multiply rows; a rental without a recorded delay counts as on time. Rows are dealt by
+    rental before they are merged: few repeat, so merging them in the scan would only fill its memory.
+    The number of parts follows the number of rows, which bounds what a task holds.
     """
-    previous = rentals.groupBy(F.col("rental_id").alias(PREVIOUS)).agg(
-        F.max(nan_to_null(RAW_DELAY)).alias("previous_delay_min"), F.lit(True).alias("previous_found")
+    delays = rentals.select(F.col("rental_id").alias(PREVIOUS), nan_to_null(RAW_DELAY).alias("delay"))
+    previous = delays.repartition(parts_for(rentals), PREVIOUS).groupBy(PREVIOUS).agg(
+        F.max("delay").alias("previous_delay_min"), F.lit(True).alias("previous_found")
     )
     following = rentals.where(F.col(PREVIOUS).isNotNull()).select(
         "rental_id", PREVIOUS, "state", nan_to_null(RAW_GAP).alias("gap_min")

@@ -3,9 +3,11 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
+from gapwise import config
 from gapwise.operators import curation, turnarounds
 
 SCHEMA = (
@@ -116,3 +118,11 @@ def _plan(df):
 def test_rebuilding_gaps_shuffles_bookings_by_car_once(spark, small_dir):
     rentals, times = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("rental_delays", "rental_times"))
     assert _plan(turnarounds.rebuild_gaps(rentals, times)).count("Exchange hashpartitioning(car_id") == 1
+
+
+def test_conflicts_deal_rentals_into_parts_of_bounded_size(spark, small_dir, monkeypatch):
+    rentals = spark.read.parquet(f"{small_dir}/rental_delays.parquet")
+    monkeypatch.setattr(config, "ROWS_A_PART", 50)
+    parts = math.ceil(rentals.count() / 50)
+    dealt = re.findall(r"Exchange hashpartitioning\(previous_ended_rental_id#\d+L?, (\d+)\)", _plan(turnarounds.next_rental_conflicts(rentals)))
+    assert dealt == [str(parts)] * 2
