@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.config import parts_for
 from gapwise.functions.rental_exprs import PRICE, RAW_DELAY, RAW_GAP, SCOPES, is_conflict, is_connect, nan_to_null
 from gapwise.operators.rentals import DEFAULT_BUFFERS
 from gapwise.operators.scenarios import buffer_scenarios, first_blocking_buffer
@@ -59,23 +60,30 @@ def scenario_intervals(
     """
     ordered = sorted(buffers)
     cells = [(scope, j) for scope in SCOPES for j in range(len(ordered))]
+    # Rentals alike in all that the ratios use are counted first, so the wide sums per car, dealt by
+    # car into parts of bounded size, never meet a car with very many rentals.
+    price = nan_to_null(F.col(PRICE).cast("double")) if PRICE in rentals.columns else F.lit(None).cast("double")
+    alike = (
+        rentals.select(
+            "car_id", is_connect().alias("c"), is_conflict(RAW_DELAY, RAW_GAP).alias("k"),
+            first_blocking_buffer(ordered).alias("fb"), F.coalesce(F.round(price / PRICE_UNIT), F.lit(0.0)).alias("units"),
+        )
+        .groupBy("car_id", "c", "k", "fb")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("units").alias("units"))
+    )
     conflict, blocks = F.col("k"), F.col("fb")
-    units = F.coalesce(F.round(F.col("price") / PRICE_UNIT), F.lit(0.0))
+    total = lambda column, condition: F.sum(F.when(condition, F.col(column)).otherwise(0))
     sums = []
     for scope, j in cells:
         inside = F.lit(True) if scope == SCOPES[0] else F.col("c")
         blocked = inside & (blocks <= j)
         sums += [
-            F.count_if(inside), F.count_if(inside & conflict), F.count_if(blocked), F.count_if(blocked & conflict),
-            F.sum(F.when(inside, units).otherwise(0)), F.sum(F.when(blocked, units).otherwise(0)),
+            total("n", inside), total("n", inside & conflict), total("n", blocked), total("n", blocked & conflict),
+            total("units", inside), total("units", blocked),
         ]
     names = [f"s{i}" for i in range(len(sums))]
-    price = nan_to_null(F.col(PRICE).cast("double")) if PRICE in rentals.columns else F.lit(None).cast("double")
     per_car = (
-        rentals.select(
-            "car_id", is_connect().alias("c"), is_conflict(RAW_DELAY, RAW_GAP).alias("k"),
-            first_blocking_buffer(ordered).alias("fb"), price.alias("price"),
-        )
+        alike.repartition(parts_for(rentals), "car_id")
         .groupBy("car_id")
         .agg(*[s.cast("double").alias(n) for s, n in zip(sums, names)])
     )
