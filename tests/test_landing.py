@@ -9,7 +9,7 @@ import zipfile
 import duckdb
 import pytest
 
-from gapwise.plans import landing_jobs
+from gapwise.plans import landing_jobs, stream_jobs
 from gapwise.sources import landing
 from gapwise.sources.csv_exports import parse_car_exports
 from gapwise.sources.workbooks import decode_workbooks
@@ -282,3 +282,15 @@ def test_scenarios_from_landed_workbooks(spark, scratch_dir):
         assert row.conflict_ratio == pytest.approx(sum(conflict) / len(inside))
         assert row.conflicts_resolved_ratio == pytest.approx(sum(b and c for b, c in zip(blocked, conflict)) / sum(conflict))
         assert row.revenue_blocked_ratio is None
+
+
+def test_stream_lands_a_table_of_several_part_files(spark, scratch_dir):
+    header = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+    files = [
+        (f"{i}.xlsx", _workbook(f'{header}<row r="2"><c r="A2"><v>{i}</v></c><c r="B2"><v>7</v></c></row>', ["rental_id", "car_id"]))
+        for i in range(9)
+    ]
+    _landing(spark, files).repartition(3).write.parquet(f"{scratch_dir}/landing_files.parquet")
+    for _ in range(2):  # the second start finds nothing new
+        found = stream_jobs.stream_landing_ingest(spark, scratch_dir).collect()
+        assert sorted((r.path, r.rental_id, r.car_id) for r in found) == [(f"{i}.xlsx", i, 7) for i in range(9)]

@@ -115,14 +115,18 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rebuilding_gaps_shuffles_bookings_by_car_once(spark, small_dir):
-    rentals, times = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("rental_delays", "rental_times"))
+def test_rebuilding_gaps_shuffles_bookings_by_car_once(spark):
+    rentals = spark.createDataFrame([_row(i, car=i % 3) for i in range(20)], SCHEMA)
+    day = dt.datetime(2026, 1, 1)
+    times = spark.createDataFrame(
+        [(i, day, day, day) for i in range(20)],
+        "rental_id bigint, planned_start_at timestamp, planned_end_at timestamp, returned_at timestamp",
+    )
     assert _plan(turnarounds.rebuild_gaps(rentals, times)).count("Exchange hashpartitioning(car_id") == 1
 
 
-def test_conflicts_deal_rentals_into_parts_of_bounded_size(spark, small_dir, monkeypatch):
-    rentals = spark.read.parquet(f"{small_dir}/rental_delays.parquet")
-    monkeypatch.setattr(config, "ROWS_A_PART", 50)
-    parts = math.ceil(rentals.count() / 50)
-    dealt = re.findall(r"Exchange hashpartitioning\(previous_ended_rental_id#\d+L?, (\d+)\)", _plan(turnarounds.next_rental_conflicts(rentals)))
-    assert dealt == [str(parts)] * 2
+def test_rentals_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_A_PART", 10)
+    rentals = spark.createDataFrame([_row(i, i - 1) for i in range(995)], SCHEMA)
+    dealt = r"Exchange hashpartitioning\(previous_ended_rental_id#\d+L?, (\d+)\)"
+    assert re.findall(dealt, _plan(turnarounds.next_rental_conflicts(rentals))) == ["100"] * 2
