@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.llm import running
-from gapwise.llm.common import text_or_empty
+from gapwise.llm.common import text_or_empty, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 # By source in code point order, repeating: share of the mix, and change of the rate of use over
@@ -85,6 +85,28 @@ def mixture(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     )
 
 
+def training_places(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``mixture`` with ``places``: where in the training order each pass reads the document, from 0.
+
+    Places have no gaps and follow the times; at equal times the smaller ``doc_id`` comes first.
+    """
+    found = written(mixture(docs, columns).withColumn("n", F.monotonically_increasing_id()))
+    passes = found.select("n", F.col("row.doc_id").alias("doc_id"), F.explode("times").alias("time"))
+    # The low bits of such an id number the rows of a partition, and the partitions are in order.
+    in_part = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = written(
+        passes.orderBy("time", "doc_id", "n").select("n", F.spark_partition_id().alias("part"), in_part.alias("in_part"))
+    )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("taken"))
+    starts = parts.select("part", F.coalesce(F.sum("taken").over(earlier), F.lit(0)).alias("start"))
+    places = ordered.join(F.broadcast(starts), "part").groupBy("n").agg(
+        F.sort_array(F.collect_list(F.col("start") + F.col("in_part"))).alias("places")
+    )
+    none = F.array().cast("array<bigint>")
+    return found.join(places, "n", "left").withColumn("places", F.coalesce("places", none)).drop("n")
+
+
 def training_order(docs: DataFrame) -> DataFrame:
     """The mixed documents in training order, with the columns of ``docs``; repeats are rows."""
     return (

@@ -61,10 +61,11 @@ def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the training mix takes, and its source's target."""
+    """How many words of every document the training mix takes, its source's target, and its places in the mix."""
     docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text", "source")
-    return mixing.mixture(docs, ["doc_id"]).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times"
+    taken = (F.col("size") * F.size("places")).alias("taken")
+    return mixing.training_places(docs, ["doc_id"]).select(
+        "row.doc_id", "size", "source_size", "target", taken, "times", "places"
     )
 
 
